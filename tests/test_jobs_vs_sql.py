@@ -34,6 +34,20 @@ CASES = [
     ("indicator_availability", "indicator_availability", False),
     ("indicator_series_range", "indicator_series_range", True),
     ("daily_high_water_mark", "daily_high_water_mark", False),
+    ("recent_bars_lookback", "recent_bars_lookback", False),
+    ("symbol_universe", "symbol_universe", False),
+    ("universe_bars", "universe_bars", False),
+    ("warmup_backfill_load", "warmup_backfill_load", False),
+    ("refresh_daily_prices", "refresh_daily_prices", False),
+    ("price_series_with_fallback", "price_series_with_fallback", False),
+    ("technical_snapshot", "technical_snapshot", False),
+    ("user_stocks_listing", "user_stocks_listing", False),
+    ("holdings_list", "holdings_list", False),
+    ("watchlist_symbols", "watchlist_symbols", False),
+    ("portfolio_positions", "portfolio_positions", False),
+    ("portfolio_total", "portfolio_total", False),
+    ("apply_watchlist_changes", "apply_watchlist_changes", False),
+    ("analyst_prompts", "analyst_prompts", False),
 ]
 
 
@@ -52,3 +66,12 @@ def test_job_matches_sql(spark, root, job, sql, ordered):
     cols, expected = duck_rows(reference_sql(sql), root)
     assert df.columns == cols
     assert_same_rows(df.collect(), expected, ordered=ordered)
+
+
+def test_period_summary_matches_sql(spark, root):
+    df = jobs.symbol_30d_summary(spark, root)
+    cols, expected = duck_rows(reference_sql("symbol_30d_summary"), root)
+    got = df.drop("summary_text")
+    assert got.columns == cols
+    assert_same_rows(got.collect(), expected)
+    assert df.filter("summary_text IS NULL").count() == 0

@@ -17,11 +17,18 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
 def reference_sql(name: str) -> str:
     """Full DuckDB statement for ``name`` with the shared chain as its WITH clause."""
+    from tickmart.operators.assistant import ANALYST_PREAMBLE
+
     macro = _strip_comments((SQL_DIR / "round_exact.sql").read_text()).strip().rstrip(";")
     chain = _strip_comments((SQL_DIR / "bar_chain.sql").read_text())
     body = _strip_comments((SQL_DIR / f"{name}.sql").read_text()).strip().rstrip(";")
+    body = body.replace("{ANALYST_PREAMBLE}", _quoted(ANALYST_PREAMBLE))
     if body.upper().startswith("WITH "):
         return macro + ";\nWITH " + chain.strip() + ",\n" + body[5:]
     return macro + ";\nWITH " + chain.strip() + "\n" + body
