@@ -48,6 +48,10 @@ CASES = [
     ("portfolio_total", "portfolio_total", False),
     ("apply_watchlist_changes", "apply_watchlist_changes", False),
     ("analyst_prompts", "analyst_prompts", False),
+    ("etl_run_metrics", "etl_run_metrics", False),
+    ("bar_revision_report", "bar_revision_report", False),
+    ("dq_unique_range_checks", "dq_unique_range_checks", False),
+    ("data_quality_report", "data_quality_report", False),
 ]
 
 

@@ -108,7 +108,7 @@ def with_bollinger(daily: DataFrame) -> DataFrame:
 
 
 def _stoch_k(close: Column, hh: Column, ll: Column) -> Column:
-    return F.lit(100.0) * safe_div(close - ll, hh - ll)
+    return safe_div(F.lit(100.0) * (close - ll), hh - ll)
 
 
 def with_stochastic(daily: DataFrame) -> DataFrame:

@@ -12,14 +12,30 @@ Parameters of a job are keyword arguments with defaults.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.functions.text import grouped_int_text
-from tickmart.operators import analysis, assistant, bars, daily, features, indicators, portfolio, staging
-from tickmart.schema import DAILY_COLUMNS, RAW_COLUMNS
-from tickmart.sources.tables import read_table
+from tickmart.operators import (
+    analysis,
+    assistant,
+    bars,
+    catalog,
+    daily,
+    features,
+    indicators,
+    loads,
+    portfolio,
+    quality,
+    staging,
+)
+from tickmart.plans.store import TableStore
+from tickmart.schema import INPUT_TABLES
+from tickmart.session import scratch_path
+from tickmart.sources import export, vendor
+from tickmart.sources.tables import read_table, register_inputs, table_path
 
 DEFAULT_SERIES_SYMBOL = "NOVX"
 DEFAULT_SERIES_START = dt.date(2024, 1, 1)
@@ -273,4 +289,94 @@ def migrate_legacy_user_tables(spark: SparkSession, root: str, keep_unmatched: b
     )
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["DAILY_COLUMNS", "RAW_COLUMNS"]
+
+
+# ---------------------------------------------------------------- loads and refresh
+def etl_run_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return loads.load_metrics(landed(spark, root))
+
+
+def bar_revision_report(spark: SparkSession, root: str) -> DataFrame:
+    return loads.bar_revisions(landed(spark, root))
+
+
+def hourly_daily_table(spark: SparkSession, root: str) -> DataFrame:
+    """Daily table after one hourly refresh per load (late bars beyond 5 days missed)."""
+    return loads.refreshed_daily_after_loads(landed(spark, root))
+
+
+def hourly_market_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Feature table after the last scheduled run, one run per load."""
+    return features.equity_features(hourly_daily_table(spark, root))
+
+
+def daily_refresh_drift(spark: SparkSession, root: str) -> DataFrame:
+    return loads.refresh_drift(daily_bars(spark, root), hourly_daily_table(spark, root))
+
+
+# ---------------------------------------------------------------- sources and sinks
+def land_vendor_downloads(spark: SparkSession, root: str, landed_at: dt.datetime | None = None) -> DataFrame:
+    """Long stamped bars from the wide downloads; registry symbols resolve the columns."""
+    registry = [r["symbol"] for r in read_table(spark, root, "symbol_registry").select("symbol").collect()]
+    stamp = landed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return vendor.land_vendor_downloads(read_table(spark, root, "vendor_wide"), registry, stamp)
+
+
+DEFAULT_EXPORT_SYMBOLS = ["NOVX", "ZEDC-USD", "SARVO.NS"]
+DEFAULT_EXPORT_START = dt.date(2024, 1, 1)
+DEFAULT_EXPORT_END = dt.date(2024, 3, 31)
+
+
+def export_raw_subset(spark: SparkSession, root: str, symbols: list[str] | None = None,
+                      start: dt.date = DEFAULT_EXPORT_START, end: dt.date = DEFAULT_EXPORT_END,
+                      path: str | None = None) -> DataFrame:
+    """Raw bars of chosen symbols and dates, written as Parquet and read back."""
+    target = path or scratch_path(spark, "export-raw")
+    return export.export_raw_subset(raw_bars(spark, root), symbols or DEFAULT_EXPORT_SYMBOLS, start, end, target)
+
+
+# ---------------------------------------------------------------- data quality
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    raw = raw_bars(spark, root)
+    checks = [
+        quality.not_null_checks(staging.stg_prices(raw), "stg_prices", ["symbol", "trade_datetime", "close_price"]),
+        quality.not_null_checks(staging.stg_prices_5m(raw), "stg_prices_5m", ["symbol", "trade_datetime", "close_price"]),
+        quality.unique_check(raw, "raw_prices_5m", ["symbol", "datetime"]),
+        quality.unique_check(bars.clean_landed(landed(spark, root)), "bar_batches", ["symbol", "datetime"]),
+        quality.unique_check(read_table(spark, root, "user_stocks"), "user_stocks", ["symbol"]),
+        quality.schema_check(raw, "raw_prices_5m"),
+    ]
+    return quality.with_status(quality.union_all(checks))
+
+
+def dq_unique_range_checks(spark: SparkSession, root: str) -> DataFrame:
+    d = daily_bars(spark, root)
+    return quality.range_checks(raw_bars(spark, root), d, indicators.indicator_table(d))
+
+
+# ---------------------------------------------------------------- catalog
+def list_tables(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    inputs = [n for n in INPUT_TABLES if os.path.exists(table_path(root, n)) or "://" in root]
+    built = TableStore(spark, store_root).names() if store_root else []
+    return catalog.list_tables(spark, inputs, built)
+
+
+def describe_table(spark: SparkSession, root: str, name: str = "vendor_wide") -> DataFrame:
+    if name not in INPUT_TABLES:
+        return catalog.describe(None)
+    return catalog.describe(read_table(spark, root, name))
+
+
+def preview_rows(spark: SparkSession, root: str, name: str = "bar_batches", n: int = 100) -> DataFrame:
+    return catalog.preview(read_table(spark, root, name), n)
+
+
+DEFAULT_ADHOC_SQL = (
+    "SELECT symbol, count(*) AS landed_rows, count(DISTINCT load_batch_id) AS loads, "
+    "min(datetime) AS first_bar, max(datetime) AS last_bar FROM bar_batches GROUP BY symbol"
+)
+
+
+def adhoc_sql(spark: SparkSession, root: str, text: str = DEFAULT_ADHOC_SQL) -> DataFrame:
+    register_inputs(spark, root)
+    return catalog.run_sql(spark, text)
