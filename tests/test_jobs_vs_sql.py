@@ -52,6 +52,7 @@ CASES = [
     ("bar_revision_report", "bar_revision_report", False),
     ("dq_unique_range_checks", "dq_unique_range_checks", False),
     ("data_quality_report", "data_quality_report", False),
+    ("atr_bands", "atr_bands", False),
 ]
 
 

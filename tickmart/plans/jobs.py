@@ -27,9 +27,12 @@ from tickmart.operators import (
     features,
     indicators,
     loads,
+    model,
     portfolio,
     quality,
+    retrieval,
     staging,
+    trend,
 )
 from tickmart.plans.store import TableStore
 from tickmart.schema import INPUT_TABLES
@@ -380,3 +383,25 @@ DEFAULT_ADHOC_SQL = (
 def adhoc_sql(spark: SparkSession, root: str, text: str = DEFAULT_ADHOC_SQL) -> DataFrame:
     register_inputs(spark, root)
     return catalog.run_sql(spark, text)
+
+
+# ---------------------------------------------------------------- more indicators, model, retrieval
+def atr_bands(spark: SparkSession, root: str) -> DataFrame:
+    return trend.atr_bands(daily_bars(spark, root))
+
+
+def supertrend(spark: SparkSession, root: str) -> DataFrame:
+    return trend.supertrend(daily_bars(spark, root))
+
+
+def next_day_return_model(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Scores of the held-out rows (on or after 2024-01-01); the model and its test
+    accuracy / ROC area are saved under ``model_path`` (a fresh scratch folder by default)."""
+    path = model_path or scratch_path(spark, "next-day-model")
+    scores, _ = model.train_and_score(feature_rows(spark, root), path)
+    return scores
+
+
+def feature_context_retrieval(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    summaries = analysis.period_summary(feature_rows(spark, root))
+    return retrieval.summary_context(read_table(spark, root, "analyst_questions"), summaries, k)
