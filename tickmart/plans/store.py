@@ -6,6 +6,11 @@ is being written. ``replace`` writes a new snapshot (readers switch to it atomic
 name order); ``append`` adds a folder read together with the latest snapshot. Nothing
 is ever deleted here: old snapshots stay until an operator removes them.
 
+Commit folders are named ``{kind}-{tag}-{random}``; the tag orders commits. Batch jobs
+use the commit time as tag; streaming jobs use the micro-batch id, so the state "before
+batch b" is every commit tagged below b and a replayed batch can tell whether its own
+commit already exists.
+
 Paths go through the Hadoop FileSystem API, so the store works on any shared file
 system the cluster can reach.
 """
@@ -40,14 +45,32 @@ class TableStore:
                 out.append(p.getName())
         return sorted(out)
 
-    def _visible(self, name: str) -> list[str]:
+    @staticmethod
+    def _tag(commit: str) -> str:
+        return commit.split("-")[1]
+
+    def _visible(self, name: str, before: str | None = None) -> list[str]:
         commits = self._commits(name)
-        snaps = [c for c in commits if c.startswith("s-")]
-        start = snaps[-1] if snaps else ""
+        if before is not None:
+            commits = [c for c in commits if self._tag(c) < before]
+        snaps = sorted((c for c in commits if c.startswith("s-")), key=self._tag)
+        start = snaps[-1] if snaps else None
         keep = [start] if start else []
-        keep += [c for c in commits if c.startswith("a-") and c[2:] > start[2:]]
+        start_tag = self._tag(start) if start else ""
+        keep += [c for c in commits if c.startswith("a-") and self._tag(c) > start_tag]
         return keep
 
+    def has_commit(self, name: str, tag: str) -> bool:
+        return any(self._tag(c) == tag for c in self._commits(name))
+
+    def read_commit(self, name: str, tag: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """Only the rows committed under ``tag``."""
+        parts = [c for c in self._commits(name) if self._tag(c) == tag]
+        if not parts:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*[f"{self.root}/{name}/{p}" for p in parts])
+
     def exists(self, name: str) -> bool:
         return bool(self._commits(name))
 
@@ -59,8 +82,10 @@ class TableStore:
                       and self.exists(st.getPath().getName()))
 
     # ------------------------------------------------------------ read / write
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
-        parts = self._visible(name)
+    def read(self, name: str, schema: T.StructType | None = None, before: str | None = None) -> DataFrame | None:
+        """Current content (latest snapshot plus later appends), optionally as it was
+        before the commit tag ``before``."""
+        parts = self._visible(name, before)
         if not parts:
             return None
         paths = [f"{self.root}/{name}/{p}" for p in parts]
@@ -69,20 +94,20 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
-    def _new_commit(self, name: str, kind: str) -> str:
-        stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        return f"{self.root}/{name}/{kind}-{stamp}"
+    def _new_commit(self, name: str, kind: str, tag: str | None = None) -> str:
+        tag = tag or f"{int(time.time() * 1000):015d}"
+        return f"{self.root}/{name}/{kind}-{tag}-{uuid.uuid4().hex[:8]}"
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        path = self._new_commit(name, "s")
+    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None, tag: str | None = None) -> str:
+        path = self._new_commit(name, "s", tag)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
 
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        path = self._new_commit(name, "a")
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None, tag: str | None = None) -> str:
+        path = self._new_commit(name, "a", tag)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -92,4 +117,9 @@ class TableStore:
     def create_if_absent(self, name: str, schema: T.StructType) -> None:
         """Create an empty table with a fixed schema when the name has no commit yet."""
         if not self.exists(name):
-            self.replace(name, self.spark.createDataFrame([], schema))
+            self.replace(name, self.spark.createDataFrame([], schema), tag="0" * 15)
+
+
+def batch_tag(batch_id: int) -> str:
+    """Commit tag of a micro-batch: zero-padded so tags sort like batch ids."""
+    return f"{batch_id + 1:015d}"
