@@ -8,15 +8,15 @@ rows whose five values are all missing claim no key. Applying loads one by one i
 order with "insert if the key is absent" gives exactly this table, so a batch of any
 number of loads is deduplicated in one distributed pass.
 
-Layout: the dedupe window is partitioned by ``(symbol, trade_date)``, not by symbol, so
-one very active symbol (a crypto pair trading around the clock) is spread over one
-partition per day; the daily rollup groups on the same two columns and reuses that
-shuffle instead of adding a second one.
+Layout: the dedupe is a grouping on the exact key, combined map-side, so neither a very
+active symbol (a crypto pair trading around the clock) nor a bar landed many times
+concentrates in one task. The daily rollup that follows aggregates partially before its
+own shuffle, so that second exchange carries one row per (symbol, day, map task).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmart.functions.numeric import nan_to_null
@@ -42,17 +42,24 @@ def clean_landed(landed: DataFrame) -> DataFrame:
 
 
 def first_arrival_by_day(landed: DataFrame) -> DataFrame:
-    """Raw bars with an extra ``trade_date`` column, hash-distributed by (symbol, trade_date).
+    """Raw bars with an extra ``trade_date`` column.
 
-    Keeps the first arrival of each exact ``(symbol, datetime)``. Copies of a key sit next
-    to each other in the per-day sort, so the first of each run is found with ``lag``.
+    Keeps the first arrival of each exact ``(symbol, datetime)``: the minimum of the
+    struct ``(source_load_ts, load_batch_id, line_no, values...)`` per key. As an
+    aggregate it is combined map-side before the shuffle, so even a key with a huge
+    number of landed copies leaves each map task as one row.
     """
-    clean = clean_landed(landed).withColumn("trade_date", F.to_date("datetime"))
-    w = Window.partitionBy("symbol", "trade_date").orderBy("datetime", *ARRIVAL_ORDER)
-    prev = F.lag("datetime").over(w)
-    keep = clean.withColumn("_prev_datetime", prev)
-    keep = keep.filter(F.col("_prev_datetime").isNull() | (F.col("_prev_datetime") != F.col("datetime")))
-    return keep.select(*RAW_COLUMNS, "trade_date")
+    clean = clean_landed(landed)
+    first = F.min(F.struct(*ARRIVAL_ORDER, *BAR_FIELDS)).alias("_first")
+    keyed = clean.groupBy("symbol", "datetime").agg(first)
+    return keyed.select(
+        "symbol",
+        "datetime",
+        *[F.col(f"_first.{c}").alias(c) for c in BAR_FIELDS],
+        F.col("_first.source_load_ts").alias("source_load_ts"),
+        F.col("_first.load_batch_id").alias("load_batch_id"),
+        F.to_date("datetime").alias("trade_date"),
+    )
 
 
 def raw_bars(landed: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ def build_session(master: str | None = None, app_name: str = "tickmart", **conf:
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     for key, value in conf.items():
         settings["spark." + key.replace("_", ".")] = value
