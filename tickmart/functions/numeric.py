@@ -31,19 +31,20 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
-def _split(a: Column) -> tuple[Column, Column]:
+def two_product_error(a: Column, s: float, p: Column) -> Column:
+    """Exact value of ``a * s - p`` where ``p`` is the double product ``a * s``.
+
+    Dekker's product with a Veltkamp split of ``a``; ``s`` is a power of ten with at most
+    26 significant bits (10^n for n <= 11), so it needs no split of its own.
+    """
     t = a * F.lit(_SPLITTER)
     hi = t - (t - a)
-    return hi, a - hi
+    lo = a - hi
+    return (hi * F.lit(s) - p) + lo * F.lit(s)
 
 
-def two_product_error(a: Column, s: float, p: Column) -> Column:
-    """Exact value of ``a * s - p`` where ``p`` is the double product ``a * s``."""
-    ah, al = _split(a)
-    sl_hi = F.lit(float(s)) * F.lit(_SPLITTER)
-    sh = sl_hi - (sl_hi - F.lit(float(s)))
-    sl = F.lit(float(s)) - sh
-    return ((ah * sh - p) + ah * sl + al * sh) + al * sl
+def _flag(cond: Column) -> Column:
+    return cond.cast("double")
 
 
 def scaled_integer(x: Column | str, n: int, ties: str = "away") -> Column:
@@ -51,9 +52,12 @@ def scaled_integer(x: Column | str, n: int, ties: str = "away") -> Column:
 
     ``ties`` is ``"away"`` (half away from zero) or ``"even"`` (half to even).
     The fraction ``p % 1`` and ``p - fraction`` are exact in doubles, so the only
-    inexact step is the product itself; its error is consulted only when the product
-    lands exactly on ``k + 0.5``. NULL stays NULL; the caller restores the sign.
+    inexact step is the product itself; its error decides when the product lands
+    exactly on ``k + 0.5``. The expression is branch-free, so Spark evaluates each
+    shared piece once per row (common subexpression elimination). NULL stays NULL.
     """
+    if not 0 <= n <= 11:
+        raise ValueError("n must be between 0 and 11")
     x = col_of(x)
     s = float(10**n)
     a = F.abs(x)
@@ -62,13 +66,12 @@ def scaled_integer(x: Column | str, n: int, ties: str = "away") -> Column:
     whole = p - frac
     err = two_product_error(a, s, p)
     if ties == "away":
-        tie_up = err >= 0
+        tie_up = _flag(err >= 0)
     elif ties == "even":
-        tie_up = (err > 0) | ((err == 0) & ((whole % F.lit(2.0)) == 1.0))
+        tie_up = _flag(err > 0) + _flag(err == 0) * _flag((whole % F.lit(2.0)) == 1.0)
     else:
         raise ValueError(f"unknown tie rule {ties!r}")
-    up = (frac > 0.5) | ((frac == 0.5) & tie_up)
-    return whole + up.cast("double")
+    return whole + _flag(frac > 0.5) + _flag(frac == 0.5) * tie_up
 
 
 def is_negative(x: Column | str) -> Column:
@@ -82,14 +85,13 @@ def is_negative(x: Column | str) -> Column:
 def round_half_away(x: Column | str, n: int) -> Column:
     """Round to ``n`` decimals, half away from zero, judged on the exact binary value.
 
-    ``round_half_away(1.00005, 4)`` is ``1.0`` because 1.00005 is stored just below the
-    tie. NULL stays NULL; zeros keep their sign; NaN and infinities pass through.
+    ``round_half_away(1.00005, 4)`` is ``1.0001`` because 1.00005 is stored just above
+    the tie; ``504.75424999999996`` gives ``504.7542``. NULL stays NULL; zeros keep their
+    sign (the magnitude is multiplied by ``signum(x)``); NaN and infinities pass through.
     """
     x = col_of(x)
     m = scaled_integer(x, n, "away")
-    val = m / F.lit(float(10**n))
-    finite = ~(F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.when(finite & (x < 0), -val).when(finite & (x > 0), val).otherwise(x)
+    return F.when(F.abs(x) == float("inf"), x).otherwise(m / F.lit(float(10**n)) * F.signum(x))
 
 
 def round_half_even_scaled(x: Column | str, n: int) -> Column:

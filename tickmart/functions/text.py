@@ -20,55 +20,66 @@ from pyspark.sql import functions as F
 from tickmart.functions.numeric import col_of, is_negative, scaled_integer
 
 
-def _digits(m: Column, n: int) -> tuple[Column, Column]:
-    """Integer part and zero-padded n-digit fraction of m / 10^n (m a whole double)."""
-    dec = m.cast("decimal(38,0)")
+def _parts(m: Column, n: int) -> tuple[Column, Column]:
+    """Integer part and zero-padded n-digit fraction of m / 10^n (m a whole double).
+
+    Exact for every magnitude below 10^38 (larger ones give NULL rather than fail).
+    """
+    d = m.try_cast("decimal(38,0)")
     scale = F.lit(10**n).cast("decimal(38,0)")
-    int_part = F.floor(dec / scale).cast("decimal(38,0)").cast("string")
-    frac = F.lpad(F.pmod(dec, scale).cast("decimal(38,0)").cast("string"), n, "0")
-    return int_part, frac
+    frac_d = F.pmod(d, scale).cast("decimal(38,0)")
+    int_d = ((d - frac_d) / scale).cast("decimal(38,0)")
+    return int_d.cast("string"), F.lpad(frac_d.cast("string"), n, "0")
+
+
+def _special(x: Column, null_text: str | None) -> Column:
+    """Text for NaN and infinities (and NULL when ``null_text`` is given), else NULL."""
+    out = F.when(F.isnan(x), F.lit("nan")).when(x == float("inf"), F.lit("inf")).when(
+        x == float("-inf"), F.lit("-inf")
+    )
+    if null_text is not None:
+        out = F.when(x.isNull(), F.lit(null_text)).otherwise(out)
+    return out
+
+
+def _assemble(x: Column, body: Column, null_text: str | None) -> Column:
+    """Sign + body for finite numbers, special text otherwise.
+
+    The heavy ``body`` sits in plain (non-conditional) positions only, so Spark computes
+    each shared piece of it once per row; a finite number's body is cancelled by
+    concatenating a NULL part for specials.
+    """
+    finite = ~(F.isnan(x) | (F.abs(x) == float("inf")))
+    sign = F.when(is_negative(x), F.lit("-")).otherwise(F.lit(""))
+    gate = F.when(finite, F.lit(""))
+    text = F.concat_ws("", _special(x, null_text), F.concat(gate, sign, body))
+    return F.nullif(text, F.lit(""))
 
 
 def rounded_text(x: Column | str, n: int) -> Column:
     """Shortest plain decimal text of ``round_half_away(x, n)``; NULL stays NULL."""
     x = col_of(x)
-    m = scaled_integer(x, n, "away")
-    int_part, frac = _digits(m, n)
-    if n > 0:
-        frac = F.regexp_replace(frac, "0+$", "")
-        frac = F.when(frac == "", F.lit("0")).otherwise(frac)
-    else:
-        frac = F.lit("0")
-    body = F.concat(int_part, F.lit("."), frac)
-    text = F.when(is_negative(x), F.concat(F.lit("-"), body)).otherwise(body)
-    special = F.when(F.isnan(x), F.lit("nan")).when(x > 0, F.lit("inf")).otherwise(F.lit("-inf"))
-    return F.when(F.isnan(x) | (F.abs(x) == float("inf")), special).otherwise(text)
+    int_part, frac = _parts(scaled_integer(x, n, "away"), n)
+    trimmed = F.regexp_replace(frac, "0+$", "")
+    frac_text = F.concat(trimmed, F.when(trimmed == "", F.lit("0")).otherwise(F.lit("")))
+    return _assemble(x, F.concat(int_part, F.lit("."), frac_text), None)
 
 
 def fixed_text(x: Column | str, n: int, null_text: str | None = "nan") -> Column:
     """``'%.nf' % x`` with exact-binary rounding and ties to even."""
     x = col_of(x)
-    m = scaled_integer(x, n, "even")
-    int_part, frac = _digits(m, n)
+    int_part, frac = _parts(scaled_integer(x, n, "even"), n)
     body = F.concat(int_part, F.lit("."), frac) if n > 0 else int_part
-    text = F.when(is_negative(x), F.concat(F.lit("-"), body)).otherwise(body)
-    special = F.when(F.isnan(x), F.lit("nan")).when(x > 0, F.lit("inf")).otherwise(F.lit("-inf"))
-    out = F.when(F.isnan(x) | (F.abs(x) == float("inf")), special).otherwise(text)
-    if null_text is None:
-        return out
-    return F.when(x.isNull(), F.lit(null_text)).otherwise(out)
+    return _assemble(x, body, null_text)
 
 
 def grouped_fixed_text(x: Column | str, n: int) -> Column:
     """``'{:,.nf}'.format(x)``: thousands separators, exactly n decimals, ties to even."""
     x = col_of(x)
-    m = scaled_integer(x, n, "even")
-    dec = m.cast("decimal(38,0)")
-    scale = F.lit(10**n).cast("decimal(38,0)")
-    int_part = F.format_number(F.floor(dec / scale).cast("decimal(38,0)"), 0)
-    frac = F.lpad(F.pmod(dec, scale).cast("decimal(38,0)").cast("string"), n, "0")
-    body = F.concat(int_part, F.lit("."), frac) if n > 0 else int_part
-    return F.when(is_negative(x), F.concat(F.lit("-"), body)).otherwise(body)
+    int_part, frac = _parts(scaled_integer(x, n, "even"), n)
+    grouped = F.format_number(int_part.cast("decimal(38,0)"), 0)
+    body = F.concat(grouped, F.lit("."), frac) if n > 0 else grouped
+    return _assemble(x, body, None)
 
 
 def grouped_int_text(x: Column | str) -> Column:
