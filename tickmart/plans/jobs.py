@@ -173,7 +173,9 @@ def price_series_with_fallback(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- indicators
 def build_indicators_1d(spark: SparkSession, root: str) -> DataFrame:
-    return indicators.indicator_table(daily_bars(spark, root)).orderBy("symbol", "trade_date")
+    """The indicator table; ``plans.refresh.rebuild_marts`` writes it range-partitioned
+    and sorted by (symbol, trade_date)."""
+    return indicators.indicator_table(daily_bars(spark, root))
 
 
 def moving_averages(spark: SparkSession, root: str) -> DataFrame:
