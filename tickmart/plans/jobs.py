@@ -347,7 +347,7 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
         quality.not_null_checks(staging.stg_prices(raw), "stg_prices", ["symbol", "trade_datetime", "close_price"]),
         quality.not_null_checks(staging.stg_prices_5m(raw), "stg_prices_5m", ["symbol", "trade_datetime", "close_price"]),
         quality.unique_check(raw, "raw_prices_5m", ["symbol", "datetime"]),
-        quality.unique_check(bars.clean_landed(landed(spark, root)), "bar_batches", ["symbol", "datetime"]),
+        quality.unique_check(landed(spark, root), "bar_batches", ["symbol", "datetime"]),
         quality.unique_check(read_table(spark, root, "user_stocks"), "user_stocks", ["symbol"]),
         quality.schema_check(raw, "raw_prices_5m"),
     ]

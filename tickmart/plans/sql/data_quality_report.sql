@@ -9,7 +9,7 @@ u AS (
     UNION ALL SELECT 'raw_prices_5m', 'symbol+datetime', 'unique',
         (SELECT count(*) FROM (SELECT symbol, datetime FROM raw GROUP BY 1, 2 HAVING count(*) > 1))
     UNION ALL SELECT 'bar_batches', 'symbol+datetime', 'unique',
-        (SELECT count(*) FROM (SELECT symbol, datetime FROM clean GROUP BY 1, 2 HAVING count(*) > 1))
+        (SELECT count(*) FROM (SELECT symbol, datetime FROM bar_batches GROUP BY 1, 2 HAVING count(*) > 1))
     UNION ALL SELECT 'user_stocks', 'symbol', 'unique',
         (SELECT count(*) FROM (SELECT symbol FROM user_stocks GROUP BY 1 HAVING count(*) > 1))
     UNION ALL SELECT 'raw_prices_5m', '*', 'schema', 0
