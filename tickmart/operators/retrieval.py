@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickmart.session import checkpoint_root
+
 TOKEN_SPLIT = r"[^\p{L}\p{N}.\-]+"
 
 
@@ -35,9 +37,9 @@ def top_k_similar(questions: DataFrame, docs: DataFrame, k: int = 3) -> DataFram
     ``question_id, rank, doc_id, score``.
     """
     d_tf = _tf(docs, "doc_id", "text")
-    n_docs = docs.agg(F.count(F.lit(1)).alias("n"))
+    n_docs = float(docs.count())  # one scalar: the document count of the IDF formula
     df = d_tf.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    idf = df.join(n_docs).select("token", F.log((F.col("n") + 1.0) / (F.col("df") + 1.0)).alias("idf"))
+    idf = df.select("token", F.log((F.lit(n_docs) + 1.0) / (F.col("df") + 1.0)).alias("idf"))
     idf = idf.filter(F.col("idf") > 0)
     d_vec = d_tf.join(idf, "token").select("id", "token", (F.col("tf") * F.col("idf")).alias("w"))
     d_norm = d_vec.groupBy("id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("dn"))
@@ -56,8 +58,14 @@ def top_k_similar(questions: DataFrame, docs: DataFrame, k: int = 3) -> DataFram
 
 
 def summary_context(questions: DataFrame, summaries: DataFrame, k: int = 3) -> DataFrame:
-    """For every question, the k most similar per-symbol summaries with their text."""
-    docs = summaries.select(F.col("symbol").alias("doc_id"), F.col("summary_text").alias("text"))
+    """For every question, the k most similar per-symbol summaries with their text.
+
+    The summaries (one row per symbol) are checkpointed to the shared checkpoint folder
+    so the several branches of the similarity plan read them instead of recomputing the
+    feature pipeline.
+    """
+    checkpoint_root(summaries.sparkSession)
+    docs = summaries.select(F.col("symbol").alias("doc_id"), F.col("summary_text").alias("text")).checkpoint()
     best = top_k_similar(questions.select("question_id", "question"), docs, k)
     return best.join(docs, "doc_id").select(
         "question_id", F.col("rank").cast("int").alias("rank"), F.col("doc_id").alias("symbol"), "score",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach; it must be set.
+    On a single-machine ``local`` master with nothing configured, a fresh folder under
+    the system temp directory is used instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -45,7 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         opt = jsc.getCheckpointDir()
         root = opt.get() if opt.isDefined() else None
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = tempfile.mkdtemp(prefix="tickmart-checkpoints-")
     spark.sparkContext.setCheckpointDir(root)
     return root
 
