@@ -1,13 +1,19 @@
-"""Daily technical indicators as one fused window pipeline.
-
-Every indicator is a row-frame window ``PARTITION BY symbol ORDER BY trade_date ROWS
-BETWEEN n-1 PRECEDING AND CURRENT ROW`` with no minimum length, so Catalyst evaluates
-all first-stage frames in one ``Window`` operator after a single exchange and sort;
-the two windows over earlier results (MACD signal, %D) reuse that distribution and
-ordering. Rows with NULL prices still take a window position.
-
-Means of closes and returns (4-decimal values) are exact decimal sums divided by the
-count, so results are identical whatever the summation order. The moving averages keep their historic ``ema_*`` names although they are simple means.
+"""Daily technical indicators per symbol over rows ordered by trade_date.
+
+Every indicator is defined on row frames "this row and the n-1 rows before it" with no
+minimum length; rows with NULL prices still take a frame position.
+
+Frame sums are computed from running (prefix) sums instead of re-adding every frame:
+closes and returns are rounded to 4 decimals, so running sums as decimals are exact, and
+a frame's sum is ``running[i] - running[i-n]`` (``lag``), its count likewise. Each mean is
+the correctly rounded quotient of an exact sum, the Bollinger deviation comes from the
+exact ``n*sum(x^2) - sum(x)^2``; nothing depends on summation order, and the work per
+row is constant instead of growing with the 200-row frame. Running frames and ``lag``
+share one distribution and ordering, so the whole table needs a single exchange and
+sort by symbol. Rolling max/min (14 rows) and the short means of derived doubles (MACD
+signal over 9, %D over 3) stay sliding frames.
+
+The moving averages keep their historic ``ema_*`` names although they are simple means.
 """
 
 from __future__ import annotations
@@ -20,6 +26,9 @@ from tickmart.schema import INDICATOR_COLUMNS, INDICATOR_TABLE_COLUMNS
 
 RSI_OVERBOUGHT = 70.0
 RSI_OVERSOLD = 30.0
+PRICE_DECIMAL = "decimal(18,4)"
+# Running sums of squared prices: narrow enough that differences keep all 8 decimals.
+SQUARE_DECIMAL = "decimal(30,8)"
 
 
 def _series() -> Window:
@@ -31,14 +40,17 @@ def over(n: int):
     return _series().rowsBetween(-(n - 1), 0)
 
 
+def _running():
+    return _series().rowsBetween(Window.unboundedPreceding, 0)
+
+
 def exact_mean(c: Column, n: int) -> Column:
-    """Mean of the non-NULL values over ``over(n)``, summed exactly.
+    """Mean of the non-NULL values over ``over(n)``, summed exactly as decimals.
 
-    Closes and returns are already rounded to 4 decimals, so their sum as
-    ``decimal(18,4)`` is exact and the mean is the correctly rounded quotient: the
-    result does not depend on summation order, partitioning or engine.
+    A self-contained sliding form, for single columns; ``indicators`` gets the same
+    values from running sums.
     """
-    total = F.sum(c.cast("decimal(18,4)")).over(over(n)).cast("double")
+    total = F.sum(c.cast(PRICE_DECIMAL)).over(over(n)).cast("double")
     return total / F.nullif(F.count(c).over(over(n)).cast("double"), F.lit(0.0))
 
 
@@ -57,110 +69,109 @@ def rsi_from(avg_gain: Column, avg_loss: Column) -> Column:
     )
 
 
-def with_moving_averages(daily: DataFrame) -> DataFrame:
-    c = F.col("daily_close")
-    return daily.select(
-        "*",
-        exact_mean(c, 20).alias("ema_20"),
-        exact_mean(c, 50).alias("ema_50"),
-        exact_mean(c, 200).alias("ema_200"),
-    )
-
-
-def with_rsi(daily: DataFrame) -> DataFrame:
-    r = F.col("daily_return_pct")
-    out = daily.select(
-        "*",
-        exact_mean(gain(r), 14).alias("avg_gain_14"),
-        exact_mean(loss(r), 14).alias("avg_loss_14"),
-    )
-    return out.withColumn("rsi_14", rsi_from(F.col("avg_gain_14"), F.col("avg_loss_14")))
-
-
-def with_macd(daily: DataFrame) -> DataFrame:
-    c = F.col("daily_close")
-    out = daily.select(
-        "*", (exact_mean(c, 12) - exact_mean(c, 26)).alias("macd_line")
-    )
-    out = out.withColumn("signal_line", F.avg("macd_line").over(over(9)))
-    return out.withColumn("macd_histogram", F.col("macd_line") - F.col("signal_line"))
+def _stoch_k(close: Column, hh: Column, ll: Column) -> Column:
+    return safe_div(F.lit(100.0) * (close - ll), hh - ll)
 
 
-def _bands(mid: Column, sd: Column, close: Column) -> list[Column]:
-    upper = mid + F.lit(2.0) * sd
-    lower = mid - F.lit(2.0) * sd
-    return [
-        mid.alias("bb_middle"),
-        upper.alias("bb_upper"),
-        lower.alias("bb_lower"),
-        safe_div(close - lower, upper - lower).alias("bb_position"),
-    ]
+def _frame_total(running: str, n: int) -> Column:
+    """Sum over the last n rows from a running-sum column: running[i] - running[i-n]."""
+    return F.col(running) - F.coalesce(F.lag(running, n).over(_series()), F.lit(0))
 
 
-def with_bollinger(daily: DataFrame) -> DataFrame:
-    c = F.col("daily_close")
-    base = daily.select(
-        "*", exact_mean(c, 20).alias("_mid"), F.stddev_samp(c).over(over(20)).alias("_sd")
-    )
-    return base.select(
-        *daily.columns, *_bands(F.col("_mid"), F.col("_sd"), F.col("daily_close"))
-    )
+def _mean(sum_col: str, count_col: str, n: int) -> Column:
+    total = _frame_total(sum_col, n).cast("double")
+    return total / F.nullif(_frame_total(count_col, n).cast("double"), F.lit(0.0))
 
 
-def _stoch_k(close: Column, hh: Column, ll: Column) -> Column:
-    return safe_div(F.lit(100.0) * (close - ll), hh - ll)
+def _sample_sd(sum_col: str, sq_col: str, count_col: str, n: int) -> Column:
+    """Sample standard deviation over n rows from exact running sums; NULL below 2 values."""
+    cnt = _frame_total(count_col, n)
+    s = _frame_total(sum_col, n).cast("decimal(16,4)")
+    q = _frame_total(sq_col, n).cast(SQUARE_DECIMAL)
+    num = (cnt.cast("decimal(3,0)") * q - s * s).cast("double")
+    return F.when(cnt >= 2, F.sqrt(num / (cnt * (cnt - 1)).cast("double")))
 
 
-def with_stochastic(daily: DataFrame) -> DataFrame:
-    out = daily.select(
-        "*",
+def indicator_columns(daily: DataFrame, keep: list[str]) -> DataFrame:
+    """All indicators plus the intermediate columns (gains/losses, rolling extremes)."""
+    close = F.col("daily_close").cast(PRICE_DECIMAL)
+    ret = F.col("daily_return_pct")
+    run = _running()
+    prefixed = daily.select(
+        *keep,
+        F.coalesce(F.sum(close).over(run), F.lit(0).cast(PRICE_DECIMAL)).alias("_cs"),
+        F.coalesce(F.sum(close * close).over(run).cast(SQUARE_DECIMAL), F.lit(0).cast(SQUARE_DECIMAL)).alias("_cq"),
+        F.count(close).over(run).alias("_cn"),
+        F.sum(gain(ret).cast(PRICE_DECIMAL)).over(run).alias("_gs"),
+        F.sum(loss(ret).cast(PRICE_DECIMAL)).over(run).alias("_ls"),
+        F.count(F.lit(1)).over(run).alias("_rn"),
         F.max("daily_high").over(over(14)).alias("highest_high_14"),
         F.min("daily_low").over(over(14)).alias("lowest_low_14"),
     )
-    out = out.withColumn(
-        "stoch_k", _stoch_k(F.col("daily_close"), F.col("highest_high_14"), F.col("lowest_low_14"))
-    )
-    return out.withColumn("stoch_d", F.avg("stoch_k").over(over(3)))
-
-
-def indicators(daily: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """All 13 indicator columns next to the daily columns, in one fused window pass.
-
-    ``keep`` lists the daily columns to carry (default: the indicator table's daily
-    columns, i.e. without ``num_bars``).
-    """
-    keep = keep or [c for c in INDICATOR_TABLE_COLUMNS if c not in INDICATOR_COLUMNS]
-    c, r = F.col("daily_close"), F.col("daily_return_pct")
-    first = daily.select(
-        *keep,
-        exact_mean(c, 20).alias("ema_20"),
-        exact_mean(c, 50).alias("ema_50"),
-        exact_mean(c, 200).alias("ema_200"),
-        exact_mean(gain(r), 14).alias("_avg_gain"),
-        exact_mean(loss(r), 14).alias("_avg_loss"),
-        (exact_mean(c, 12) - exact_mean(c, 26)).alias("macd_line"),
-        F.stddev_samp(c).over(over(20)).alias("_sd"),
-        F.max("daily_high").over(over(14)).alias("_hh"),
-        F.min("daily_low").over(over(14)).alias("_ll"),
+    first = prefixed.select(
+        "*",
+        _mean("_cs", "_cn", 20).alias("ema_20"),
+        _mean("_cs", "_cn", 50).alias("ema_50"),
+        _mean("_cs", "_cn", 200).alias("ema_200"),
+        _mean("_gs", "_rn", 14).alias("avg_gain_14"),
+        _mean("_ls", "_rn", 14).alias("avg_loss_14"),
+        (_mean("_cs", "_cn", 12) - _mean("_cs", "_cn", 26)).alias("macd_line"),
+        _sample_sd("_cs", "_cq", "_cn", 20).alias("_sd"),
     )
+    c = F.col("daily_close")
     first = first.select(
         "*",
-        rsi_from(F.col("_avg_gain"), F.col("_avg_loss")).alias("rsi_14"),
-        _stoch_k(c, F.col("_hh"), F.col("_ll")).alias("stoch_k"),
+        rsi_from(F.col("avg_gain_14"), F.col("avg_loss_14")).alias("rsi_14"),
+        _stoch_k(c, F.col("highest_high_14"), F.col("lowest_low_14")).alias("stoch_k"),
     )
     second = first.select(
         "*",
         F.avg("macd_line").over(over(9)).alias("signal_line"),
         F.avg("stoch_k").over(over(3)).alias("stoch_d"),
     )
-    out = second.select(
+    upper = F.col("ema_20") + F.lit(2.0) * F.col("_sd")
+    lower = F.col("ema_20") - F.lit(2.0) * F.col("_sd")
+    return second.select(
         "*",
         (F.col("macd_line") - F.col("signal_line")).alias("macd_histogram"),
-        *_bands(F.col("ema_20"), F.col("_sd"), c),
+        F.col("ema_20").alias("bb_middle"),
+        upper.alias("bb_upper"),
+        lower.alias("bb_lower"),
+        safe_div(c - lower, upper - lower).alias("bb_position"),
     )
-    return out.select(*keep, *INDICATOR_COLUMNS)
+
+
+def indicators(daily: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The 13 indicator columns next to the ``keep`` daily columns (default: the
+    indicator table's daily columns, i.e. without ``num_bars``)."""
+    keep = keep or [c for c in INDICATOR_TABLE_COLUMNS if c not in INDICATOR_COLUMNS]
+    return indicator_columns(daily, keep).select(*keep, *INDICATOR_COLUMNS)
 
 
 def indicator_table(daily: DataFrame) -> DataFrame:
     """The daily indicator table: daily columns without num_bars plus 13 indicators."""
     return indicators(daily).select(*INDICATOR_TABLE_COLUMNS)
+
+
+def _family(daily: DataFrame, cols: list[str]) -> DataFrame:
+    return indicator_columns(daily, daily.columns).select(*daily.columns, *cols)
+
+
+def with_moving_averages(daily: DataFrame) -> DataFrame:
+    return _family(daily, ["ema_20", "ema_50", "ema_200"])
+
+
+def with_rsi(daily: DataFrame) -> DataFrame:
+    return _family(daily, ["avg_gain_14", "avg_loss_14", "rsi_14"])
+
+
+def with_macd(daily: DataFrame) -> DataFrame:
+    return _family(daily, ["macd_line", "signal_line", "macd_histogram"])
+
+
+def with_bollinger(daily: DataFrame) -> DataFrame:
+    return _family(daily, ["bb_middle", "bb_upper", "bb_lower", "bb_position"])
+
+
+def with_stochastic(daily: DataFrame) -> DataFrame:
+    return _family(daily, ["highest_high_14", "lowest_low_14", "stoch_k", "stoch_d"])
