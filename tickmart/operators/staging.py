@@ -37,8 +37,8 @@ def stg_prices_5m(raw: DataFrame, keep_date: bool = False) -> DataFrame:
     """Every raw bar, prices rounded half away from zero to 4 decimals, volume to bigint.
 
     No row is filtered: bars with NULL prices stay and still count in the daily rollup.
-    ``keep_date`` carries the ``trade_date`` column of an upstream dedupe along so the
-    daily aggregation can reuse its partitioning.
+    ``keep_date`` carries an upstream ``trade_date`` column along so the daily rollup
+    groups on it instead of deriving it again.
     """
     return raw.select(*_staged(raw, keep_date))
 

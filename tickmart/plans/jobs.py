@@ -55,7 +55,7 @@ def raw_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_by_day(spark: SparkSession, root: str) -> DataFrame:
-    """Staged bars still carrying trade_date and the (symbol, trade_date) layout."""
+    """Staged bars that still carry the trade_date computed next to the dedupe."""
     return staging.stg_prices_5m(bars.first_arrival_by_day(landed(spark, root)), keep_date=True)
 
 
