@@ -11,10 +11,6 @@ import duckdb
 from tickmart.schema import INPUT_TABLES
 
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

@@ -24,10 +24,3 @@ def spark():
 @pytest.fixture(scope="session")
 def sf001():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd") if not os.path.exists(
-        os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    ) else os.path.join(os.environ["TEST_DATA_DIR"], "odd")

@@ -7,7 +7,6 @@ in a ``TableStore``. Listing and describing read only metadata.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickmart.schema import BUILT_TABLES, INPUT_TABLES
 
@@ -20,15 +19,13 @@ def list_tables(spark: SparkSession, inputs: list[str], built: list[str]) -> Dat
     return spark.createDataFrame(rows, "table_name string, is_built boolean")
 
 
-def describe(df: DataFrame | None) -> DataFrame:
-    """Columns of a table in stored order: ordinal from 1, stored name, Spark type name."""
+def describe(spark: SparkSession, df: DataFrame | None) -> DataFrame:
+    """Columns of a table in stored order: ordinal from 1, stored name, Spark type name.
+    An unknown table (``None``) gives no rows."""
     schema = "ordinal int, column_name string, column_type string"
-    if df is None:
-        from pyspark.sql import SparkSession as _S
-
-        return _S.active().createDataFrame([], schema)
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-    return df.sparkSession.createDataFrame(rows, schema)
+    fields = df.schema.fields if df is not None else []
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)]
+    return spark.createDataFrame(rows, schema)
 
 
 def preview(df: DataFrame, n: int = 100) -> DataFrame:
@@ -40,6 +37,3 @@ def run_sql(spark: SparkSession, text: str) -> DataFrame:
     """A user's SQL over the registered views."""
     return spark.sql(text)
 
-
-def row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))

@@ -367,9 +367,8 @@ def list_tables(spark: SparkSession, root: str, store_root: str | None = None) -
 
 
 def describe_table(spark: SparkSession, root: str, name: str = "vendor_wide") -> DataFrame:
-    if name not in INPUT_TABLES:
-        return catalog.describe(None)
-    return catalog.describe(read_table(spark, root, name))
+    known = name in INPUT_TABLES
+    return catalog.describe(spark, read_table(spark, root, name) if known else None)
 
 
 def preview_rows(spark: SparkSession, root: str, name: str = "bar_batches", n: int = 100) -> DataFrame:
