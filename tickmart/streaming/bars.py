@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickmart.operators.loads import new_bars
+from tickmart.operators.loads import datetime_bounds, new_bars
 from tickmart.operators.portfolio import latest_bars
 from tickmart.plans.store import TableStore, batch_tag
 from tickmart.schema import RAW_COLUMNS, RAW_PRICES_5M
@@ -28,7 +28,8 @@ def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int) -> DataFram
         existing = store.read(RAW, RAW_PRICES_5M, before=tag)
         if existing is None:
             existing = store.spark.createDataFrame([], RAW_PRICES_5M)
-        store.append(RAW, new_bars(existing, batch).sortWithinPartitions("symbol", "datetime"), tag=tag)
+        fresh = new_bars(existing, batch, datetime_bounds(batch))
+        store.append(RAW, fresh.sortWithinPartitions("symbol", "datetime"), tag=tag)
     return store.read_commit(RAW, tag, RAW_PRICES_5M).select(*RAW_COLUMNS)
 
 

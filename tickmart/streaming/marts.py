@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickmart.operators import daily as daily_ops
 from tickmart.operators.analysis import with_signals
 from tickmart.operators.indicators import indicator_table
-from tickmart.operators.loads import LOAD_ORDER, new_bars
+from tickmart.operators.loads import LOAD_ORDER, datetime_bounds, new_bars
 from tickmart.operators.staging import stg_prices_5m
 from tickmart.plans.store import TableStore, batch_tag
 from tickmart.schema import DAILY_COLUMNS, INDICATOR_TABLE_COLUMNS, RAW_PRICES_5M
@@ -45,7 +45,8 @@ def refresh_run(store: TableStore, load: DataFrame, tag: str) -> None:
         existing = store.read(RAW, RAW_PRICES_5M, before=tag)
         if existing is None:
             existing = spark.createDataFrame([], RAW_PRICES_5M)
-        store.append(RAW, new_bars(existing, load), tag=tag)
+        store.append(RAW, new_bars(existing, load, datetime_bounds(load)).sortWithinPartitions("symbol", "datetime"),
+                     tag=tag)
     if not store.has_commit(DAILY, tag):
         stg = stg_prices_5m(store.read(RAW, RAW_PRICES_5M, before=_upto(tag)))
         target = store.read(DAILY, before=tag)
