@@ -62,7 +62,12 @@ def process_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     accepted_now = store.read_commit(ACCEPTED, tag).select(*RAW_COLUMNS)
     if not store.has_commit(DAILY, tag):
         keys = accepted_now.select("symbol", F.to_date("datetime").alias("trade_date")).distinct()
-        all_bars = store.read(ACCEPTED).select(*RAW_COLUMNS).withColumn("trade_date", F.to_date("datetime"))
+        first_day = keys.agg(F.min("trade_date")).first()[0]
+        all_bars = store.read(ACCEPTED).select(*RAW_COLUMNS)
+        if first_day is not None:
+            # only stored bars from the earliest touched day on are read (statistics pruning)
+            all_bars = all_bars.filter(F.col("datetime") >= F.lit(first_day).cast("timestamp_ntz"))
+        all_bars = all_bars.withColumn("trade_date", F.to_date("datetime"))
         touched = all_bars.join(keys, ["symbol", "trade_date"], "left_semi")
         fresh = daily_prices(stg_prices_5m(touched, keep_date=True))
         prev = store.read(DAILY, before=tag)
