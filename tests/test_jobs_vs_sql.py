@@ -53,6 +53,8 @@ CASES = [
     ("dq_unique_range_checks", "dq_unique_range_checks", False),
     ("data_quality_report", "data_quality_report", False),
     ("atr_bands", "atr_bands", False),
+    ("hourly_market_refresh", "hourly_market_refresh", False),
+    ("daily_refresh_drift", "daily_refresh_drift", False),
 ]
 
 

@@ -22,12 +22,25 @@ def _quoted(text: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    """Full DuckDB statement for ``name`` with the shared chain as its WITH clause."""
+    """Full DuckDB statement for ``name`` with the shared chain as its WITH clause.
+
+    A body whose first line is ``-- indicators over: <fragment>`` inserts the CTEs of
+    ``sql/<fragment>.sql`` before the indicator steps and computes indicators and
+    features over its last CTE (``hdaily``) instead of the full daily table.
+    """
     from tickmart.operators.assistant import ANALYST_PREAMBLE
 
     macro = _strip_comments((SQL_DIR / "round_exact.sql").read_text()).strip().rstrip(";")
+    raw_body = (SQL_DIR / f"{name}.sql").read_text()
+    first = raw_body.lstrip().splitlines()[0] if raw_body.strip() else ""
+    extra, source = "", "daily"
+    if first.startswith("-- indicators over:"):
+        fragment = first.split(":", 1)[1].strip()
+        extra = _strip_comments((SQL_DIR / f"{fragment}.sql").read_text()).strip() + "\n"
+        source = "hdaily"
     chain = _strip_comments((SQL_DIR / "bar_chain.sql").read_text())
-    body = _strip_comments((SQL_DIR / f"{name}.sql").read_text()).strip().rstrip(";")
+    chain = chain.replace("{extra_ctes}", extra).replace("{indicator_source}", source)
+    body = _strip_comments(raw_body).strip().rstrip(";")
     body = body.replace("{ANALYST_PREAMBLE}", _quoted(ANALYST_PREAMBLE))
     if body.upper().startswith("WITH "):
         return macro + ";\nWITH " + chain.strip() + ",\n" + body[5:]
@@ -35,4 +48,4 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in ("bar_chain", "round_exact"))
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in ("bar_chain", "round_exact", "hourly_daily"))

@@ -40,7 +40,7 @@ daily AS (
     SELECT *, round_exact((daily_close - daily_open) / NULLIF(daily_open, 0) * 100, 4) AS daily_return_pct
     FROM daily0
 ),
-ind0 AS (
+{extra_ctes}ind0 AS (
     SELECT *,
            CAST(sum(CAST(daily_close AS DECIMAL(18,4))) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS DOUBLE) / count(daily_close) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS ema_20,
            CAST(sum(CAST(daily_close AS DECIMAL(18,4))) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS DOUBLE) / count(daily_close) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS ema_50,
@@ -52,7 +52,7 @@ ind0 AS (
            stddev_samp(daily_close) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sd_20,
            max(daily_high) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS highest_high_14,
            min(daily_low) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS lowest_low_14
-    FROM daily
+    FROM {indicator_source}
 ),
 ind1 AS (
     SELECT *,
