@@ -55,6 +55,8 @@ CASES = [
     ("atr_bands", "atr_bands", False),
     ("hourly_market_refresh", "hourly_market_refresh", False),
     ("daily_refresh_drift", "daily_refresh_drift", False),
+    ("list_tables", "list_tables", False),
+    ("adhoc_sql", "adhoc_sql", False),
 ]
 
 
