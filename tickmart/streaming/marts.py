@@ -29,7 +29,6 @@ from tickmart.streaming.common import landed_stream, start
 RAW = "raw_prices_5m"
 DAILY = "fct_daily_prices"
 INDICATORS = "fct_indicators_1d"
-CUTOFFS = "refresh_cutoffs"
 ALERTS = "signal_alerts"
 HISTORY_ROWS = 199
 
@@ -39,7 +38,11 @@ def _upto(tag: str) -> str:
 
 
 def refresh_run(store: TableStore, load: DataFrame, tag: str) -> None:
-    """One hourly run for one load, each output committed once under ``tag``."""
+    """One hourly run for one load, each output committed once under ``tag``.
+
+    The refresh cut-off depends only on the daily table as it was before this run, so a
+    repeated run recomputes the same cut-off and the same rows.
+    """
     spark = store.spark
     if not store.has_commit(RAW, tag):
         existing = store.read(RAW, RAW_PRICES_5M, before=tag)
@@ -47,29 +50,24 @@ def refresh_run(store: TableStore, load: DataFrame, tag: str) -> None:
             existing = spark.createDataFrame([], RAW_PRICES_5M)
         store.append(RAW, new_bars(existing, load, datetime_bounds(load)).sortWithinPartitions("symbol", "datetime"),
                      tag=tag)
+    if store.has_commit(DAILY, tag) and store.has_commit(INDICATORS, tag):
+        return
+    target = store.read(DAILY, before=tag)
+    high = None if target is None else daily_ops.latest_trade_date(target)
     if not store.has_commit(DAILY, tag):
         stg = stg_prices_5m(store.read(RAW, RAW_PRICES_5M, before=_upto(tag)))
-        target = store.read(DAILY, before=tag)
         if target is None:
             store.replace(DAILY, daily_ops.daily_prices(stg), tag=tag)
-            cutoff = None
         else:
-            high = daily_ops.latest_trade_date(target)
             store.replace(DAILY, daily_ops.refresh_daily(target.select(*DAILY_COLUMNS), stg, high), tag=tag)
-            cutoff = None if high is None else high - dt.timedelta(days=daily_ops.REFRESH_LOOKBACK_DAYS)
-        store.append(
-            CUTOFFS,
-            spark.createDataFrame([(tag, cutoff, target is None)], "tag string, cutoff date, full_build boolean"),
-            tag=tag,
-        )
     if not store.has_commit(INDICATORS, tag):
-        info = store.read_commit(CUTOFFS, tag).first()
         daily = store.read(DAILY, before=_upto(tag)).select(*DAILY_COLUMNS)
         old = store.read(INDICATORS, before=tag)
-        if info["full_build"] or old is None:
+        if target is None or old is None:
             store.replace(INDICATORS, indicator_table(daily), tag=tag)
-        elif info["cutoff"] is not None:
-            store.replace(INDICATORS, update_indicators(old, daily, info["cutoff"]), tag=tag)
+        elif high is not None:
+            cutoff = high - dt.timedelta(days=daily_ops.REFRESH_LOOKBACK_DAYS)
+            store.replace(INDICATORS, update_indicators(old, daily, cutoff), tag=tag)
         else:
             store.replace(INDICATORS, old, tag=tag)
 
