@@ -57,6 +57,7 @@ CASES = [
     ("daily_refresh_drift", "daily_refresh_drift", False),
     ("list_tables", "list_tables", False),
     ("adhoc_sql", "adhoc_sql", False),
+    ("intraday_gap_report", "intraday_gap_report", False),
 ]
 
 

@@ -212,3 +212,23 @@ def price_series_with_fallback(daily: DataFrame, raw: DataFrame) -> DataFrame:
     )
     raw_symbols = raw.select("symbol").distinct()
     return d.join(raw_symbols, "symbol", "left_semi").unionByName(r)
+
+
+BAR_SECONDS = 300
+
+
+def intraday_gaps(raw: DataFrame) -> DataFrame:
+    """Per symbol and day: bars present versus 5-minute slots between the day's first and
+    last bar, the number of missing slots and the coverage ratio (one partial aggregate)."""
+    day = raw.withColumn("trade_date", F.to_date("datetime"))
+    agg = day.groupBy("symbol", "trade_date").agg(
+        F.min("datetime").alias("first_bar"),
+        F.max("datetime").alias("last_bar"),
+        F.count(F.lit(1)).alias("bars"),
+    )
+    span = F.expr("timestampdiff(MICROSECOND, first_bar, last_bar)")  # wall-clock difference, zone-free
+    slots = (span / F.lit(BAR_SECONDS * 1_000_000)).cast("bigint") + F.lit(1)
+    return agg.select(
+        "symbol", "trade_date", "first_bar", "last_bar", "bars", slots.alias("expected_slots"),
+        (slots - F.col("bars")).alias("missing_slots"), (F.col("bars") / slots).alias("coverage"),
+    )

@@ -406,3 +406,8 @@ def next_day_return_model(spark: SparkSession, root: str, model_path: str | None
 def feature_context_retrieval(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     summaries = analysis.period_summary(feature_rows(spark, root))
     return retrieval.summary_context(read_table(spark, root, "analyst_questions"), summaries, k)
+
+
+def intraday_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Missing 5-minute slots per symbol and day between its first and last bar."""
+    return analysis.intraday_gaps(raw_bars(spark, root))
