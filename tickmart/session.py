@@ -23,6 +23,10 @@ def build_session(master: str | None = None, app_name: str = "tickmart", **conf:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # shuffle partitions are coalesced to ~128 MB and scans split at 256 MB, so a
+        # generous spark.sql.shuffle.partitions can be set for the largest stage
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
