@@ -109,3 +109,38 @@ def range_checks(raw: DataFrame, daily: DataFrame, ind: DataFrame) -> DataFrame:
     uniq = [u.withColumn("check", F.lit("unique")) for u in uniq]
     out = union_all([*uniq, raw_checks, daily_checks, ind_checks])
     return with_status(out.select("model", "check", "failures"))
+
+
+def raw_table_checks(raw: DataFrame) -> DataFrame:
+    """The staged-bar not-null checks and the raw key uniqueness check in one pass.
+
+    Grouping raw bars on their key reuses the key distribution they already have; one
+    small global aggregate then yields every count. The staged tables are projections of
+    the raw bars (``stg_prices`` keeps rows with symbol, time and close), so their
+    NULL counts are counts over raw rows.
+    """
+    s, t, c = F.col("symbol").isNull(), F.col("datetime").isNull(), F.col("close").isNull()
+    per_key = raw.groupBy("symbol", "datetime").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(c, 1).otherwise(0)).alias("close_nulls")
+    )
+    kept = ~s & ~t & (F.col("n") > F.col("close_nulls"))
+    counts = per_key.agg(
+        F.sum(F.when(kept & s, F.col("n") - F.col("close_nulls")).otherwise(0)).alias("stg_symbol"),
+        F.sum(F.when(kept & t, F.col("n") - F.col("close_nulls")).otherwise(0)).alias("stg_time"),
+        F.lit(0).alias("stg_close"),
+        F.sum(F.when(s, F.col("n")).otherwise(0)).alias("s5_symbol"),
+        F.sum(F.when(t, F.col("n")).otherwise(0)).alias("s5_time"),
+        F.sum("close_nulls").alias("s5_close"),
+        F.count(F.when(F.col("n") > 1, 1)).alias("raw_unique"),
+    )
+    rows = [
+        ("stg_prices", "symbol", "not_null", "stg_symbol"),
+        ("stg_prices", "trade_datetime", "not_null", "stg_time"),
+        ("stg_prices", "close_price", "not_null", "stg_close"),
+        ("stg_prices_5m", "symbol", "not_null", "s5_symbol"),
+        ("stg_prices_5m", "trade_datetime", "not_null", "s5_time"),
+        ("stg_prices_5m", "close_price", "not_null", "s5_close"),
+        ("raw_prices_5m", "symbol+datetime", "unique", "raw_unique"),
+    ]
+    stack = ", ".join(f"'{a}', '{b}', '{k}', coalesce(CAST({col} AS BIGINT), 0)" for a, b, k, col in rows)
+    return counts.selectExpr(f"stack({len(rows)}, {stack}) AS (table_name, column_name, check, failures)")

@@ -342,11 +342,11 @@ def export_raw_subset(spark: SparkSession, root: str, symbols: list[str] | None
 
 # ---------------------------------------------------------------- data quality
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Declared checks: staged not-null, key uniqueness of raw bars, landed rows and
+    tracked symbols, and raw schema conformance (raw bars are deduplicated once)."""
     raw = raw_bars(spark, root)
     checks = [
-        quality.not_null_checks(staging.stg_prices(raw), "stg_prices", ["symbol", "trade_datetime", "close_price"]),
-        quality.not_null_checks(staging.stg_prices_5m(raw), "stg_prices_5m", ["symbol", "trade_datetime", "close_price"]),
-        quality.unique_check(raw, "raw_prices_5m", ["symbol", "datetime"]),
+        quality.raw_table_checks(raw),
         quality.unique_check(landed(spark, root), "bar_batches", ["symbol", "datetime"]),
         quality.unique_check(read_table(spark, root, "user_stocks"), "user_stocks", ["symbol"]),
         quality.schema_check(raw, "raw_prices_5m"),
