@@ -78,37 +78,57 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def range_checks(raw: DataFrame, daily: DataFrame, ind: DataFrame) -> DataFrame:
-    """Key uniqueness of the marts and plausible ranges of prices, volume and indicators."""
+def _stacked(counts: DataFrame, rows: list[tuple[str, str, str]]) -> DataFrame:
+    stack = ", ".join(f"'{m}', '{k}', coalesce(CAST({c} AS BIGINT), 0)" for m, k, c in rows)
+    return counts.selectExpr(f"stack({len(rows)}, {stack}) AS (model, check, failures)")
+
+
+def range_checks(raw: DataFrame, marts: DataFrame) -> DataFrame:
+    """Key uniqueness of the marts and plausible ranges of prices, volume and indicators.
+
+    ``marts`` is the daily table with its indicator columns (one row per symbol and day).
+    Each input is grouped once on its key (reusing the distribution it already has) and
+    one small aggregate yields all its counts; NULL values never fail a range check.
+    """
     o, h, lo, c, v = (F.col(x) for x in ["open", "high", "low", "close", "volume"])
-    raw_checks = counted_checks(
-        raw,
-        [
-            ("open_positive", o <= 0),
-            ("high_positive", h <= 0),
-            ("low_positive", lo <= 0),
-            ("close_positive", c <= 0),
-            ("volume_nonnegative", v < 0),
-            ("high_ge_low", h < lo),
-            ("high_ge_open_close", (h < o) | (h < c)),
-            ("low_le_open_close", (lo > o) | (lo > c)),
-        ],
-    ).withColumn("model", F.lit("raw_prices_5m"))
-    daily_checks = counted_checks(daily, [("num_bars_positive", F.col("num_bars") <= 0)]).withColumn(
-        "model", F.lit("fct_daily_prices")
+    raw_conditions = {
+        "open_positive": o <= 0,
+        "high_positive": h <= 0,
+        "low_positive": lo <= 0,
+        "close_positive": c <= 0,
+        "volume_nonnegative": v < 0,
+        "high_ge_low": h < lo,
+        "high_ge_open_close": (h < o) | (h < c),
+        "low_le_open_close": (lo > o) | (lo > c),
+    }
+    raw_keys = raw.groupBy("symbol", "datetime").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count(F.when(cond, 1)).alias(name) for name, cond in raw_conditions.items()],
+    )
+    raw_counts = raw_keys.agg(
+        F.count(F.when(F.col("n") > 1, 1)).alias("unique"), *[F.sum(name).alias(name) for name in raw_conditions]
     )
     r, k = F.col("rsi_14"), F.col("stoch_k")
-    ind_checks = counted_checks(
-        ind, [("rsi_in_0_100", (r < 0) | (r > 100)), ("stoch_k_in_0_100", (k < 0) | (k > 100))]
-    ).withColumn("model", F.lit("fct_indicators_1d"))
-    uniq = [
-        duplicate_keys(raw, ["symbol", "datetime"]).withColumn("model", F.lit("raw_prices_5m")),
-        duplicate_keys(daily, ["symbol", "trade_date"]).withColumn("model", F.lit("fct_daily_prices")),
-        duplicate_keys(ind, ["symbol", "trade_date"]).withColumn("model", F.lit("fct_indicators_1d")),
+    mart_keys = marts.groupBy("symbol", "trade_date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("num_bars") <= 0, 1)).alias("num_bars_positive"),
+        F.count(F.when((r < 0) | (r > 100), 1)).alias("rsi_in_0_100"),
+        F.count(F.when((k < 0) | (k > 100), 1)).alias("stoch_k_in_0_100"),
+    )
+    mart_counts = mart_keys.agg(
+        F.count(F.when(F.col("n") > 1, 1)).alias("unique"),
+        *[F.sum(x).alias(x) for x in ("num_bars_positive", "rsi_in_0_100", "stoch_k_in_0_100")],
+    )
+    raw_rows = [("raw_prices_5m", "unique", "unique")] + [("raw_prices_5m", n, n) for n in raw_conditions]
+    mart_rows = [
+        ("fct_daily_prices", "unique", "unique"),
+        ("fct_indicators_1d", "unique", "unique"),
+        ("fct_daily_prices", "num_bars_positive", "num_bars_positive"),
+        ("fct_indicators_1d", "rsi_in_0_100", "rsi_in_0_100"),
+        ("fct_indicators_1d", "stoch_k_in_0_100", "stoch_k_in_0_100"),
     ]
-    uniq = [u.withColumn("check", F.lit("unique")) for u in uniq]
-    out = union_all([*uniq, raw_checks, daily_checks, ind_checks])
-    return with_status(out.select("model", "check", "failures"))
+    out = _stacked(raw_counts, raw_rows).unionByName(_stacked(mart_counts, mart_rows))
+    return with_status(out)
 
 
 def raw_table_checks(raw: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ from tickmart.operators import (
     trend,
 )
 from tickmart.plans.store import TableStore
-from tickmart.schema import INPUT_TABLES
+from tickmart.schema import DAILY_COLUMNS, INPUT_TABLES
 from tickmart.session import scratch_path
 from tickmart.sources import export, vendor
 from tickmart.sources.tables import read_table, register_inputs, table_path
@@ -355,8 +355,8 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_unique_range_checks(spark: SparkSession, root: str) -> DataFrame:
-    d = daily_bars(spark, root)
-    return quality.range_checks(raw_bars(spark, root), d, indicators.indicator_table(d))
+    marts = indicators.indicators(daily_bars(spark, root), keep=DAILY_COLUMNS)
+    return quality.range_checks(raw_bars(spark, root), marts)
 
 
 # ---------------------------------------------------------------- catalog
