@@ -33,8 +33,8 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tok
 END_OF_DOCUMENT = 1
 #: Waiting pieces that are compared when a sequence is filled.
 POOL = 256
-#: Words whose ids a worker keeps; beyond that it starts afresh.
-CACHED_WORDS = 1_000_000
+#: Words, and parts of texts, whose ids a worker keeps; beyond that it starts afresh.
+CACHED_WORDS = 800_000
 
 
 @dataclass(frozen=True)
@@ -132,12 +132,13 @@ def divided(sequence: list[Piece], full: int) -> Iterator[list[Piece]]:
 class Encoder:
     """Token ids of texts; remembers the ids of words.
 
-    A text of ASCII and Latin-1 letters is divided into words the way the tokenizer itself
-    divides it, and only words not seen before are encoded. Any other text is encoded whole.
+    A text of ASCII and Latin-1 letters is divided at white space, and each part into words the
+    way the tokenizer itself divides it. Only parts and words not seen before cost more than a
+    look-up. Any other text is encoded whole.
     """
 
     plain = re.compile("[\t\n\r -~À-ÖØ-öø-ÿ]*")
-    words = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\\sa-z0-9ß-öø-ÿ]+")
+    words = re.compile("[a-zß-öø-ÿ]+|[0-9]|'(?:s|t|re|ve|m|ll|d)|[^\\sa-z0-9ß-öø-ÿ]+")
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -146,19 +147,31 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.parts: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [self.words.findall(t.lower()) if "<|" not in t and self.plain.fullmatch(t) else None for t in texts]
+    def learn(self, parts: list[str]) -> None:
+        """Encode new parts of texts, from their words."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list(set().union(*(s for s in split if s)) - self.known.keys())
-        if new:
-            ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, "<u4")
+        split = [self.words.findall(p) for p in parts]
+        new = list(set().union(*split) - self.known.keys())
+        for k in range(0, len(new), 200):
+            some = new[k:k + 200]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
             ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
             ids = ids.tobytes()
-            self.known.update(zip(new, (ids[a:b] for a, b in zip([0, *ends], ends))))
+            self.known.update(zip(some, (ids[a:b] for a, b in zip([0, *ends], ends))))
         get = self.known.__getitem__
+        self.parts.update(zip(parts, (b"".join(map(get, s)) for s in split)))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        split = [t.lower().split() if "<|" not in t and self.plain.fullmatch(t) else None for t in texts]
+        everything = set().union(*(s for s in split if s))
+        if len(self.parts) > CACHED_WORDS:
+            self.parts.clear()
+        self.learn(list(everything - self.parts.keys()))
+        get = self.parts.__getitem__
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         return [np.frombuffer(b"".join(map(get, s)) + end, "<u4") if s is not None else
                 np.array([*self.tokenizer.encode(t, add_special_tokens=False).ids, END_OF_DOCUMENT], "<u4")
