@@ -22,7 +22,7 @@ def tokens(text_col: str) -> F.Column:
     """Lower-cased word tokens; symbols such as 'pelika.ns' stay whole."""
     words = F.split(F.lower(F.col(text_col)), TOKEN_SPLIT)
     cleaned = F.transform(words, lambda w: F.regexp_replace(w, r"^[.\-]+|[.\-]+$", ""))
-    return F.filter(cleaned, lambda w: F.length(w) > 1)
+    return F.filter(cleaned, lambda w: F.length(w) > 0)
 
 
 def _tf(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -30,11 +30,21 @@ def _tf(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return exploded.groupBy("id", "token").agg(F.count(F.lit(1)).cast("double").alias("tf"))
 
 
+def typical(vectors: DataFrame, norms: DataFrame, k: int) -> list:
+    """The k documents nearest to the mean of all document vectors (k values on the driver)."""
+    unit = vectors.join(norms, "id").select("id", "token", (F.col("w") / F.col("dn")).alias("u"))
+    mean = unit.groupBy("token").agg(F.sum("u").alias("m"))
+    near = unit.join(mean, "token").groupBy("id").agg(F.sum(F.col("u") * F.col("m")).alias("near"))
+    return [r["id"] for r in near.orderBy(F.desc("near"), "id").limit(k).collect()]
+
+
 def top_k_similar(questions: DataFrame, docs: DataFrame, k: int = 3) -> DataFrame:
     """Per question the k documents of highest TF-IDF cosine similarity.
 
     ``questions(question_id, question)``, ``docs(doc_id, text)``. Output:
-    ``question_id, rank, doc_id, score``.
+    ``question_id, rank, doc_id, score``. The k most typical documents stand in, with score 0,
+    where fewer than k share a weighted token with the question, so that a general question
+    gets context too.
     """
     d_tf = _tf(docs, "doc_id", "text")
     n_docs = float(docs.count())  # one scalar: the document count of the IDF formula
@@ -53,6 +63,10 @@ def top_k_similar(questions: DataFrame, docs: DataFrame, k: int = 3) -> DataFram
     scored = pairs.join(q_norm.withColumnRenamed("id", "question_id"), "question_id").join(
         d_norm.withColumnRenamed("id", "doc_id"), "doc_id"
     ).select("question_id", "doc_id", (F.col("dot") / (F.col("qn") * F.col("dn"))).alias("score"))
+    general = typical(d_vec, d_norm, k)
+    if general:
+        scored = scored.union(questions.select("question_id", F.explode(F.array(*map(F.lit, general))), F.lit(0.0)))
+        scored = scored.groupBy("question_id", "doc_id").agg(F.max("score").alias("score"))
     w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("doc_id"))
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
