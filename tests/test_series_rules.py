@@ -165,3 +165,18 @@ def test_supertrend_matches_direct_recursion(spark):
         assert g.direction == d
         assert g.final_upper == pytest.approx(fu, rel=1e-9) and g.final_lower == pytest.approx(fl, rel=1e-9)
         assert g.supertrend == pytest.approx(st, rel=1e-9)
+
+
+def test_absurd_closes_leave_other_symbols_alone(spark):
+    good = [("A", _day(i), 10.0, 11.0, 9.0, 10.0 + i % 7, 100, 5, 0.5) for i in range(40)]
+    bad = [("B", _day(i), 10.0, 11.0, 9.0, close, 100, 5, 0.5) for i, close in enumerate([10.0, 1e11, 1e15, 1e30, 12.0])]
+    alone = equity_features(_daily(spark, good)).orderBy("trade_date").collect()
+    together = equity_features(_daily(spark, good + bad))
+    assert together.where("symbol = 'A'").orderBy("trade_date").collect() == alone
+    assert together.where("symbol = 'B'").count() == 5
+
+
+def test_text_of_numbers_beyond_decimal_range(spark):
+    df = spark.createDataFrame([(1e40,), (-2.5e38,)], "x double")
+    got = [r[0] for r in df.select(fixed_text("x", 2)).collect()]
+    assert [float(t) for t in got] == [1e40, -2.5e38] and all(t.endswith(".00") and "E" not in t for t in got)

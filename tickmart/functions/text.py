@@ -23,13 +23,16 @@ from tickmart.functions.numeric import col_of, is_negative, scaled_integer
 def _parts(m: Column, n: int) -> tuple[Column, Column]:
     """Integer part and zero-padded n-digit fraction of m / 10^n (m a whole double).
 
-    Exact for every magnitude below 10^38 (larger ones give NULL rather than fail).
+    Exact for every magnitude below 10^38; larger numbers are whole, with the digits that
+    identify the double followed by zeros.
     """
     d = m.try_cast("decimal(38,0)")
     scale = F.lit(10**n).cast("decimal(38,0)")
     frac_d = F.pmod(d, scale).cast("decimal(38,0)")
     int_d = ((d - frac_d) / scale).cast("decimal(38,0)")
-    return int_d.cast("string"), F.lpad(frac_d.cast("string"), n, "0")
+    whole = F.format_string("%.0f", m / F.lit(float(10**n)))
+    fraction = F.lpad(F.coalesce(frac_d, F.lit(0).cast("decimal(38,0)")).cast("string"), n, "0")
+    return F.coalesce(int_d.cast("string"), whole), fraction
 
 
 def _special(x: Column, null_text: str | None) -> Column:

@@ -27,6 +27,9 @@ from tickmart.schema import INDICATOR_COLUMNS, INDICATOR_TABLE_COLUMNS
 RSI_OVERBOUGHT = 70.0
 RSI_OVERSOLD = 30.0
 PRICE_DECIMAL = "decimal(18,4)"
+# A close from here on is a vendor error: the means treat it as missing, so that one bad price
+# neither stops the build nor spoils the rows after it.
+PRICE_LIMIT = 1e10
 # Running sums of squared prices: narrow enough that differences keep all 8 decimals.
 SQUARE_DECIMAL = "decimal(30,8)"
 
@@ -50,7 +53,8 @@ def exact_mean(c: Column, n: int) -> Column:
     A self-contained sliding form, for single columns; ``indicators`` gets the same
     values from running sums.
     """
-    total = F.sum(c.cast(PRICE_DECIMAL)).over(over(n)).cast("double")
+    c = F.when(F.abs(c) < PRICE_LIMIT, c).try_cast(PRICE_DECIMAL)
+    total = F.sum(c).over(over(n)).cast("double")
     return total / F.nullif(F.count(c).over(over(n)).cast("double"), F.lit(0.0))
 
 
@@ -94,16 +98,16 @@ def _sample_sd(sum_col: str, sq_col: str, count_col: str, n: int) -> Column:
 
 def indicator_columns(daily: DataFrame, keep: list[str]) -> DataFrame:
     """All indicators plus the intermediate columns (gains/losses, rolling extremes)."""
-    close = F.col("daily_close").cast(PRICE_DECIMAL)
+    close = F.when(F.abs("daily_close") < PRICE_LIMIT, F.col("daily_close")).try_cast(PRICE_DECIMAL)
     ret = F.col("daily_return_pct")
     run = _running()
     prefixed = daily.select(
         *keep,
         F.coalesce(F.sum(close).over(run), F.lit(0).cast(PRICE_DECIMAL)).alias("_cs"),
-        F.coalesce(F.sum(close * close).over(run).cast(SQUARE_DECIMAL), F.lit(0).cast(SQUARE_DECIMAL)).alias("_cq"),
+        F.coalesce(F.sum(close * close).over(run), F.lit(0)).try_cast(SQUARE_DECIMAL).alias("_cq"),
         F.count(close).over(run).alias("_cn"),
-        F.sum(gain(ret).cast(PRICE_DECIMAL)).over(run).alias("_gs"),
-        F.sum(loss(ret).cast(PRICE_DECIMAL)).over(run).alias("_ls"),
+        F.sum(gain(ret).try_cast(PRICE_DECIMAL)).over(run).alias("_gs"),
+        F.sum(loss(ret).try_cast(PRICE_DECIMAL)).over(run).alias("_ls"),
         F.count(F.lit(1)).over(run).alias("_rn"),
         F.max("daily_high").over(over(14)).alias("highest_high_14"),
         F.min("daily_low").over(over(14)).alias("lowest_low_14"),
