@@ -35,7 +35,7 @@ from tickmart.operators import (
     trend,
 )
 from tickmart.plans.store import TableStore
-from tickmart.schema import DAILY_COLUMNS, INPUT_TABLES
+from tickmart.schema import BAR_FIELDS, DAILY_COLUMNS, INPUT_TABLES, RAW_COLUMNS
 from tickmart.session import scratch_path
 from tickmart.sources import export, vendor
 from tickmart.sources.tables import read_table, register_inputs, table_path
@@ -90,15 +90,15 @@ def latest_bar_per_symbol(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_candidates(spark: SparkSession, root: str) -> DataFrame:
-    """Raw bars restricted to each symbol's latest datetime.
+    """Each symbol's raw bar with the latest datetime, from one pass over the loads.
 
-    The per-symbol latest time is a partial hash aggregate over the cleaned loads; only
-    the copies of those keys are deduplicated, so the full table is never sorted.
+    Per symbol, the least of (negated time, arrival order) is the first arrival of the latest
+    bar; the aggregate is combined map-side, so each task sends one row per symbol.
     """
     clean = bars.clean_landed(landed(spark, root))
-    last = clean.groupBy("symbol").agg(F.max("datetime").alias("datetime"))
-    copies = clean.join(last, ["symbol", "datetime"], "left_semi")
-    return bars.raw_bars(copies)
+    age = -F.unix_micros(F.col("datetime").cast("timestamp"))
+    first = F.min(F.struct(age, *bars.ARRIVAL_ORDER, "datetime", *BAR_FIELDS)).alias("_bar")
+    return clean.groupBy("symbol").agg(first).select("symbol", *[f"_bar.{c}" for c in RAW_COLUMNS if c != "symbol"])
 
 
 def intraday_candles(spark: SparkSession, root: str, symbol: str | None = None) -> DataFrame:
