@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.schema import INDICATOR_COLUMNS
+from tickmart.session import checkpoint_root
 
 FEATURES = ["daily_return_pct"] + INDICATOR_COLUMNS
 SPLIT_DATE = dt.date(2024, 1, 1)
@@ -57,6 +58,12 @@ def train_and_score(features: DataFrame, model_path: str | None = None,
         "symbol", "trade_date", *[F.col(c).cast("double").alias(c) for c in FEATURES], "label",
         F.col("label").cast("double").alias("label_d"),
     )
+    # fitting, both metrics and the scores read the same rows; they are built once
+    checkpoint_root(features.sparkSession)
+    data = data.checkpoint()
+    known = data.filter(F.col("trade_date") < F.lit(split)).agg(*[F.count(c).alias(c) for c in FEATURES]).first()
+    # a feature without a value to learn from says nothing
+    data = data.withColumns({c: F.lit(0.0) for c in FEATURES if not known[c]})
     train = data.filter(F.col("trade_date") < F.lit(split))
     test = data.filter(F.col("trade_date") >= F.lit(split))
     model: PipelineModel = build_pipeline().fit(train)
