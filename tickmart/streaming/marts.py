@@ -94,7 +94,7 @@ def _loads_of(batch: DataFrame) -> list[tuple[str, dt.datetime]]:
 
 
 def _run_tag(batch_id: int, i: int) -> str:
-    return f"{batch_tag(batch_id)}.{i:04d}"
+    return f"{batch_tag(batch_id)}.{i:09d}"
 
 
 def mart_refresh(spark, source: str, store_root: str, checkpoint: str, available_now: bool = True):
