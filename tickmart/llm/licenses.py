@@ -1,10 +1,10 @@
 """License scan, with DataFrame functions only.
 
-Overlapping windows of twelve words get MinHash values of their word pairs. A window that
+Overlapping windows of twelve words get MinHash values of their word triples. A window that
 shares a value with a window of a license notice makes the document a candidate for it. A
-notice of five words inside a window shares over a third of the pairs, so with 16 values of one
-row each at least one agrees in over 99.9 % of cases. Candidates are then checked exactly: a
-document has a notice if it has most of its five-word shingles.
+notice of five words inside a window has three of the ten triples, so with 20 values of one row
+each at least one agrees in 99.9 % of cases. Candidates are then checked exactly: a document
+has a notice if it has most of its five-word shingles.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
 ]
-WIDTH, STRIDE, VALUES = 12, 6, 16
+WIDTH, STRIDE, VALUES = 12, 6, 20
 SHINGLE = 5
 #: Masks that turn one hash into many: the least of (hash xor mask) is the hash nearest to the mask.
 MASKS = [random.Random(i).getrandbits(63) for i in range(VALUES)]
@@ -46,15 +46,18 @@ def words(text: Column) -> Column:
 
 
 def signatures(df: DataFrame, key: str, stride: int) -> DataFrame:
-    """``key``, ``place`` (of the value among ``VALUES``) and ``value`` for each window of the ``words``."""
-    pairs = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1)))
-    hashed = df.select(key, pairs.alias("pairs"), (F.size("words") - 1).alias("n"))
-    last = F.greatest(F.col("n") - WIDTH + 1, F.lit(0))
-    # the last pair of a window that runs over the end stands in for those after it
-    window = [F.get("pairs", F.least(F.col("at") + i, F.col("n") - 1)) for i in range(WIDTH - 1)]
-    starts = F.explode(F.sequence(F.lit(0), last + stride - 1, F.lit(stride)))
-    mins = F.array(*(F.least(*(p.bitwiseXOR(F.lit(m)) for p in window)) for m in MASKS))
-    return hashed.select(key, "pairs", "n", starts.alias("at")).select(key, F.posexplode(mins).alias("place", "value"))
+    """``key`` and ``value``: the MinHash values of each window of the ``words``.
+
+    Values of different masks practically never agree, so they need no number.
+    """
+    triples = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
+    # the last two start no triple, unless there are no others
+    last = F.greatest(F.size("triples") - WIDTH, F.lit(0))
+    windows = F.transform(F.sequence(F.lit(0), last + stride - 1, F.lit(stride)), lambda at: F.slice("triples", at + 1, WIDTH - 2))
+    masks = F.array(*map(F.lit, MASKS))
+    values = F.transform("windows", lambda w: F.transform(masks, lambda m: F.array_min(F.transform(w, lambda t: t.bitwiseXOR(m)))))
+    return (df.select(key, triples.alias("triples")).select(key, windows.alias("windows"))
+            .select(key, F.explode(F.flatten(values)).alias("value")).where("value is not null"))
 
 
 def shingles(tokens: Column) -> Column:
@@ -76,7 +79,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
     sought = saved(spark, sought.select("notice", "license", words(F.col("wording")).alias("words")), "notices")
     bands = saved(spark, signatures(sought, "notice", 1).distinct(), "notice-values")
     values = signatures(docs.select("doc_id", words(F.col("text")).alias("words")), "doc_id", STRIDE)
-    candidates = saved(spark, values.join(small_side(bands), ["place", "value"]).select("doc_id", "notice").distinct(), "license-candidates")
+    candidates = saved(spark, values.join(small_side(bands), "value").select("doc_id", "notice").distinct(), "license-candidates")
     asked = candidates.groupBy("doc_id").agg(F.collect_set("notice").alias("notices"))
     texts = docs.join(small_side(saved(spark, asked, "license-documents")), "doc_id")
     tokens = texts.select("doc_id", "notices", words(F.col("text")).alias("words"))
