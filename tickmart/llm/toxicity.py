@@ -31,7 +31,7 @@ SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine t
 #: Characters that stand in for letters, and the letters.
 DISGUISE = str.maketrans("013457@$!", "oieastasi")
 WORD = re.compile(r"[^\W\d_]+")
-DISGUISED = re.compile(r"[a-z]+(?:[*@$!013457.\-_]+[a-z]+)+")
+DISGUISED = re.compile(r"(?<![a-z])[a-z]++(?:[*@$!013457.\-_]++[a-z]++)+")
 FEATURES = ["insults", "contempt", "threats", "any_word", "near_you", "capitals", "shouted", "punctuation", "exclamations", "disguised", "length"]
 
 
