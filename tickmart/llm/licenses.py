@@ -42,7 +42,7 @@ MASKS = [random.Random(i).getrandbits(63) for i in range(VALUES)]
 
 def words(text: Column) -> Column:
     """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def signatures(df: DataFrame, key: str, stride: int) -> DataFrame:
@@ -53,11 +53,12 @@ def signatures(df: DataFrame, key: str, stride: int) -> DataFrame:
     triples = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
     # the last two start no triple, unless there are no others
     last = F.greatest(F.size("triples") - WIDTH, F.lit(0))
-    windows = F.transform(F.sequence(F.lit(0), last + stride - 1, F.lit(stride)), lambda at: F.slice("triples", at + 1, WIDTH - 2))
-    masks = F.array(*map(F.lit, MASKS))
-    values = F.transform("windows", lambda w: F.transform(masks, lambda m: F.array_min(F.transform(w, lambda t: t.bitwiseXOR(m)))))
-    return (df.select(key, triples.alias("triples")).select(key, windows.alias("windows"))
-            .select(key, F.explode(F.flatten(values)).alias("value")).where("value is not null"))
+    starts = F.explode(F.sequence(F.lit(0), last + stride - 1, F.lit(stride)))
+    masks = F.explode(F.array(*map(F.lit, MASKS)))
+    # written out term by term, so that it compiles to plain comparisons
+    value = F.least(*(F.get("triples", F.col("at") + i).bitwiseXOR(F.col("mask")) for i in range(WIDTH - 2)))
+    return (df.select(key, triples.alias("triples")).select(key, "triples", starts.alias("at"))
+            .select(key, "triples", "at", masks.alias("mask")).select(key, value.alias("value")).where("value is not null"))
 
 
 def shingles(tokens: Column) -> Column:
@@ -83,7 +84,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
     asked = candidates.groupBy("doc_id").agg(F.collect_set("notice").alias("notices"))
     texts = docs.join(small_side(saved(spark, asked, "license-documents")), "doc_id")
     tokens = texts.select("doc_id", "notices", words(F.col("text")).alias("words"))
-    found = tokens.select("doc_id", "words", F.explode("notices").alias("notice")).withColumn("has", shingles(F.col("words")))
+    found = tokens.select("doc_id", "notices", shingles(F.col("words")).alias("has")).select("doc_id", "has", F.explode("notices").alias("notice"))
     wanted = sought.select("notice", "license", shingles(F.col("words")).alias("wants"))
     share = F.size(F.array_intersect("wants", "has")) / F.size("wants")
     return (found.join(F.broadcast(wanted), "notice").select("doc_id", "license", share.alias("contained"))
