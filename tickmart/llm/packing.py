@@ -33,8 +33,8 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tok
 END_OF_DOCUMENT = 1
 #: Waiting pieces that are compared when a sequence is filled.
 POOL = 256
-#: Words, and parts of texts, whose ids a worker keeps; beyond that it starts afresh.
-CACHED_WORDS = 800_000
+#: Words and parts of texts whose ids a worker keeps; beyond that it starts afresh.
+CACHED_WORDS = 1_600_000
 
 
 @dataclass(frozen=True)
@@ -147,15 +147,13 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.parts: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
 
     def learn(self, parts: list[str]) -> None:
         """Encode new parts of texts, from their words."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        split = [self.words.findall(p) for p in parts]
-        new = list(set().union(*split) - self.known.keys())
+        split = {p: self.words.findall(p) for p in parts if not p.isalpha()}
+        words = {p for p in parts if p.isalpha()}.union(*split.values())
+        new = [w for w in words if w not in self.known]
         for k in range(0, len(new), 200):
             some = new[k:k + 200]
             ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
@@ -163,15 +161,14 @@ class Encoder:
             ids = ids.tobytes()
             self.known.update(zip(some, (ids[a:b] for a, b in zip([0, *ends], ends))))
         get = self.known.__getitem__
-        self.parts.update(zip(parts, (b"".join(map(get, s)) for s in split)))
+        self.known.update([(p, b"".join(map(get, s))) for p, s in split.items()])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [t.lower().split() if "<|" not in t and self.plain.fullmatch(t) else None for t in texts]
-        everything = set().union(*(s for s in split if s))
-        if len(self.parts) > CACHED_WORDS:
-            self.parts.clear()
-        self.learn(list(everything - self.parts.keys()))
-        get = self.parts.__getitem__
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        self.learn([p for p in set().union(*(s for s in split if s)) if p not in self.known])
+        get = self.known.__getitem__
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         return [np.frombuffer(b"".join(map(get, s)) + end, "<u4") if s is not None else
                 np.array([*self.tokenizer.encode(t, add_special_tokens=False).ids, END_OF_DOCUMENT], "<u4")
