@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tickmart.plans.store import TableStore
-from tickmart.streaming import bars, watchlist
+from tickmart.streaming import bars, rollup, watchlist
 from tickmart.streaming.common import run_to_end
 
 T = dt.datetime
@@ -62,6 +62,25 @@ def test_bar_ingest_first_arrival_and_restart(spark):
     assert [(r.symbol, r.datetime, r.close) for r in latest] == [("AAA", T(2024, 1, 2, 14, 35), 11.1)]
 
 
+def test_rollup_resumes_after_a_report(spark):
+    work = tempfile.mkdtemp(prefix="stream-rollup-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    store_root, ckpt = os.path.join(work, "store"), os.path.join(work, "ckpt")
+
+    def closes():
+        run_to_end(rollup.daily_rollup(spark, landing, store_root, ckpt))
+        days = rollup.finish(TableStore(spark, store_root)).collect()
+        return sorted((r.symbol, r.trade_date.day, r.daily_close) for r in days)
+
+    # made-up loads: the second adds a bar to a day already reported, the third closes that day
+    _land(landing, 0, _load("b1", T(2024, 1, 2, 15), [("AAA", T(2024, 1, 2, 14, 30), 10.0, 10.5, 100.0)]))
+    assert closes() == [("AAA", 2, 10.5)]
+    _land(landing, 1, _load("b2", T(2024, 1, 3), [("AAA", T(2024, 1, 2, 14, 35), 10.0, 10.9, 150.0)]))
+    _land(landing, 2, _load("b3", T(2024, 1, 10), [("AAA", T(2024, 1, 9, 14, 30), 12.0, 12.5, 5.0)]))
+    assert closes() == [("AAA", 2, 10.9), ("AAA", 9, 12.5)]
+
+
 def test_watchlist_edits_out_of_order(spark):
     work = tempfile.mkdtemp(prefix="stream-edits-")
     landing = os.path.join(work, "landing")

@@ -110,16 +110,19 @@ def daily_rollup(spark, source: str, store_root: str, checkpoint: str, available
 
 
 def finish(store: TableStore) -> DataFrame:
-    """At the end of the stream, emit the days still open; returns all emitted days."""
+    """Every day so far: those emitted, and those still open as they stand.
+
+    Open days are not committed as emitted, so a stream that resumes can still revise them.
+    """
     daily = store.read(DAILY)
     if daily is None:
         return store.spark.createDataFrame([], "symbol string, trade_date date").limit(0)
-    done = store.read(EMITTED)
-    rest = daily.select(*DAILY_COLUMNS)
-    if done is not None:
-        rest = rest.join(done.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti")
-    store.append(EMITTED, rest, tag="9" * 15)
-    return store.read(EMITTED).select(*DAILY_COLUMNS)
+    still_open = daily.select(*DAILY_COLUMNS)
+    emitted = store.read(EMITTED)
+    if emitted is None:
+        return still_open
+    still_open = still_open.join(emitted.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti")
+    return emitted.select(*DAILY_COLUMNS).unionByName(still_open)
 
 
 def accepted_daily(landed: DataFrame) -> DataFrame:
