@@ -12,7 +12,6 @@ Parameters of a job are keyword arguments with defaults.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +37,7 @@ from tickmart.plans.store import TableStore
 from tickmart.schema import BAR_FIELDS, DAILY_COLUMNS, INPUT_TABLES, RAW_COLUMNS
 from tickmart.session import scratch_path
 from tickmart.sources import export, vendor
-from tickmart.sources.tables import read_table, register_inputs, table_path
+from tickmart.sources.tables import read_table, register_inputs, table_exists
 
 DEFAULT_SERIES_SYMBOL = "NOVX"
 DEFAULT_SERIES_START = dt.date(2024, 1, 1)
@@ -361,7 +360,7 @@ def dq_unique_range_checks(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- catalog
 def list_tables(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
-    inputs = [n for n in INPUT_TABLES if os.path.exists(table_path(root, n)) or "://" in root]
+    inputs = [n for n in INPUT_TABLES if table_exists(spark, root, n)]
     built = TableStore(spark, store_root).names() if store_root else []
     return catalog.list_tables(spark, inputs, built)
 
