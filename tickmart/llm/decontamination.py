@@ -4,7 +4,8 @@ Numbers, units and names are replaced by typed placeholders. What is left is a t
 a question shares with its copies that have other numbers or names in it. Five-word windows of
 these templates are hashed and joined. A document holds a benchmark item if it has most of the
 item's windows and if the values in the places of the placeholders are consistent: a value that
-the item uses twice has one counterpart in the document.
+the item uses twice has one counterpart. Each occurrence in the document is judged by itself, as
+two copies may have different values.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ NUMBER, UNIT, NAME = "\ue000", "\ue001", "\ue002"
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb lbs ml l s sec min h hr hrs ms hz khz mhz ghz kb mb gb tb"
          " w kw v a k c f usd eur gbp dollars euros pounds cents percent seconds minutes hours days weeks months"
          " years meters metres kilometers kilometres miles feet inches grams kilograms liters litres degrees").split()
+#: The range that holds all offsets.
+ALL = -1 << 62
 
 
 def words(text: Column) -> Column:
@@ -62,9 +65,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_c
                     min_consistent: float = 0.8) -> DataFrame:
     """(doc_id, item_id, contained, consistent) for each document that holds a benchmark item.
 
-    ``contained`` is the share of the item's different windows that the document has;
-    ``consistent`` the share of its slot values that have one counterpart each (1 without
-    slots). Null and empty texts and items match nothing, nor do rows with a null id. Repeated
+    ``contained`` is the share of the item's different windows that an occurrence has;
+    ``consistent`` the share of its slot values that have one counterpart each there (1 without
+    slots). The best occurrence that reaches both limits counts. Null and empty texts and items match nothing, nor do rows with a null id. Repeated
     documents give one row for each ``doc_id``. Empty tables give no rows.
     """
     spark = docs.sparkSession
@@ -72,21 +75,37 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_c
     items = benchmark.where("item_id is not null").select("item_id", "text").dropDuplicates(["item_id"])
     sought = saved(spark, windows(items.select("item_id", template(F.col("text")).alias("words")), "item_id", width)
                    .withColumnRenamed("at", "item_at"), "benchmark-windows")
-    totals = sought.groupBy("item_id").agg(F.count_distinct("window").alias("total"))
+    totals = saved(spark, sought.groupBy("item_id").agg(F.count_distinct("window").alias("total")), "benchmark-items")
     found = windows(docs.select("doc_id", template(F.col("text")).alias("words")), "doc_id", width)
     matches = saved(spark, found.join(small_side(sought), "window"), "benchmark-matches")
     shares = (matches.groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("n"))
-              .join(small_side(saved(spark, totals, "benchmark-items")), "item_id")
+              .join(small_side(totals), "item_id")
               .select("doc_id", "item_id", (F.col("n") / F.col("total")).alias("contained"))
               .where(F.col("contained") >= min_contained))
     candidates = saved(spark, shares, "benchmark-candidates")
 
+    # occurrences: a copy's matches have nearly one offset. Each range of offsets, half as wide as the item is
+    # long, overlaps the next by half; one more range holds all matches, for copies with much text put in between
+    asked = items.select("item_id", words(F.col("text")).alias("item_words"), template(F.col("text")).alias("slots"))
+    step = F.greatest(F.lit(1), F.floor(F.size("slots") / 4))
+    offset = F.col("at") - F.col("item_at")
+    part = F.floor(offset / step)
+    near = (matches.join(candidates.select("doc_id", "item_id"), ["doc_id", "item_id"]).join(asked.select("item_id", "slots"), "item_id")
+            .select("doc_id", "item_id", "item_at", "at", "window", offset.alias("offset"),
+                    F.explode(F.array(part, part - 1, F.lit(None).cast("bigint"))).alias("range")))
+    near = saved(spark, near.withColumn("range", F.coalesce("range", F.lit(ALL))), "benchmark-ranges")
+    group = ["doc_id", "item_id", "range"]
+    whole = (near.groupBy(group).agg(F.count_distinct("window").alias("n"), F.mode("offset", True).alias("usual"))
+             .join(small_side(totals), "item_id").withColumn("contained", F.col("n") / F.col("total"))
+             .where(F.col("contained") >= min_contained).select(*group, "usual", "contained"))
+    # of several places for one window of the item, the one that fits the others counts
+    places = (near.join(whole, group).groupBy(*group, "contained", "item_at")
+              .agg(F.min_by("at", F.struct(F.abs(F.col("offset") - F.col("usual")), "at")).alias("at"))
+              .groupBy(*group, "contained").agg(F.collect_list(F.struct("item_at", "at")).alias("places")))
+
     # slots: the words behind the placeholders of matching windows, in the few candidates only
-    places = matches.join(candidates, ["doc_id", "item_id"]).groupBy("doc_id", "item_id", "contained").agg(
-        F.collect_set(F.struct("item_at", "at")).alias("places"))
     texts = docs.join(small_side(saved(spark, candidates.select("doc_id").distinct(), "candidate-ids")), "doc_id", "left_semi")
     originals = texts.dropDuplicates(["doc_id"]).select("doc_id", words(F.col("text")).alias("doc_words"))
-    asked = items.select("item_id", words(F.col("text")).alias("item_words"), template(F.col("text")).alias("slots"))
     pairs = F.array_distinct(F.flatten(F.transform("places", lambda p: F.transform(
         F.filter(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.get("slots", p["item_at"] + i).isin(NUMBER, UNIT, NAME)),
         lambda i: F.struct(F.get("item_words", p["item_at"] + i).alias("asked"), F.get("doc_words", p["at"] + i).alias("given"))))))
@@ -94,7 +113,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_c
     return (places.join(originals, "doc_id").join(asked, "item_id").withColumn("pairs", pairs)
             .select("doc_id", "item_id", "contained",
                     F.when(F.size("pairs") == 0, 1.0).otherwise(values / F.size("pairs")).alias("consistent"))
-            .where(F.col("consistent") >= min_consistent))
+            .where(F.col("consistent") >= min_consistent)
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("contained", "consistent")).alias("best"))
+            .select("doc_id", "item_id", "best.contained", "best.consistent"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
