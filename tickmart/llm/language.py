@@ -40,19 +40,21 @@ class Model:
 def fit(labelled: DataFrame, per_language: int = 1000, features: int = 20_000) -> Model:
     """Learn from rows with ``text`` and ``lang``; rows where either is null are left out.
 
-    The model learns from a sample of about ``per_language`` documents of each language, chosen
-    by a hash of their text, and keeps the ``features`` most frequent words and n-grams of each
+    The model learns from a sample of about ``per_language`` different texts of each language (all,
+    if it has no more), chosen by their hash, and keeps the ``features`` most frequent words and n-grams of each
     length for each language; rarer words are scored by their n-grams. Its size is bounded by
     these two numbers.
     """
     spark = labelled.sparkSession
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    texts = labelled.select("lang", F.xxhash64("text").alias("text")).distinct()
+    sizes = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return Model([], [{} for _ in range(LONGEST + 1)], np.zeros((0, 0)))
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)))
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = chosen.select("lang", "text").distinct()
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
     counts = saved(spark, chosen.select("lang", words.alias("word")).groupBy("lang", "word").count(), "words")
     features_of = counts.select("lang", "count", F.lit(0).alias("n"), F.col("word").alias("gram"))
@@ -76,8 +78,9 @@ def fit(labelled: DataFrame, per_language: int = 1000, features: int = 20_000) -
     scores = np.zeros_like(seen)
     for part in rows:  # each length is a distribution of its own
         own = np.fromiter(part.values(), int, len(part))
-        # what a language never shows counts as half an occurrence
-        scores[own] = np.log(np.maximum(seen[own], 0.5) / np.maximum(seen[own].sum(axis=0), 1))
+        # what a language never shows is as rare in all of them: half an occurrence in the one with most text
+        totals = np.maximum(seen[own].sum(axis=0), 1)
+        scores[own] = np.log(np.maximum(seen[own] / totals, 0.5 / totals.max(initial=1)))
     return Model(languages, rows, scores)
 
 
