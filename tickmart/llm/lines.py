@@ -6,8 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.llm.common import saved, small_side
+from tickmart.llm.simhash import smallest_reachable
 from tickmart.sources.tables import read_table
 
+#: Least number of pages that make a line a common one.
+FEW = 3
+#: Least share of a near copy that other pages have too.
+COPIED = 0.75
+
 
 def line_key(line: Column) -> Column:
     """A line's hash without the white space around it; null for a blank line."""
@@ -19,19 +25,45 @@ def boilerplate(docs: DataFrame, max_ratio: float, min_pages: int, host: str = "
     """``host`` and ``lines``: the keys of the lines that make up a host's boilerplate.
 
     A line is boilerplate if more than ``max_ratio`` of the host's pages have it, and at least
-    ``min_pages`` of them. Pages of a host with the same text count as one, so that a page that
-    was copied often does not make its own lines boilerplate. At most (lines a page /
+    ``min_pages`` of them. Pages of a host with the same text count as one, and so do near copies, so that a
+    page that was copied often does not make its own lines boilerplate. At most (lines a page /
     ``max_ratio``) lines of a host can be boilerplate, which bounds ``lines``.
     """
     spark = docs.sparkSession
-    keys = F.array_distinct(F.array_compact(F.transform(F.split("text", "\n"), line_key)))
-    pages = docs.where("text is not null").select(F.col(host).alias("host"), F.xxhash64("text").alias("page"), keys.alias("lines"))
-    pages = saved(spark, pages.dropDuplicates(["host", "page"]), "pages")
-    totals = saved(spark, pages.groupBy("host").agg(F.count("*").alias("total")), "hosts")
-    seen = pages.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
-    often = seen.where(F.col("n") >= min_pages).join(small_side(totals), seen["host"].eqNullSafe(totals["host"]))
-    return saved(spark, often.where(F.col("n") > max_ratio * F.col("total"))
-                 .groupBy(seen["host"]).agg(F.collect_list("line").alias("lines")), "boilerplate")
+    keys = F.transform(F.split("text", "\n"), lambda line: F.struct(line_key(line).alias("line"), F.length(F.btrim(line, F.lit(" \t\r\f\v"))).alias("size")))
+    pages = docs.where("text is not null").select(
+        F.col(host).alias("host"), F.xxhash64(host).alias("site"), F.xxhash64("text").alias("page"),
+        F.array_distinct(F.filter(keys, lambda k: k["line"].isNotNull())).alias("lines"))
+    pages = saved(spark, pages.dropDuplicates(["site", "page"]), "pages")
+    seen = pages.select("site", "page", F.size("lines").alias("of_lines"),
+                        F.aggregate("lines", F.lit(0), lambda n, k: n + k["size"]).alias("of_size"), F.inline("lines"))
+    often = saved(spark, seen.groupBy("site", "line").agg(F.count_distinct("page").alias("n")).where(F.col("n") >= min(FEW, min_pages)), "shared-lines")
+    shared = saved(spark, seen.join(small_side(often), ["site", "line"]), "pages-of-shared-lines")
+    copies = near_copies(shared)
+    fewer = copies.groupBy("site").agg((F.count("*") - F.count_distinct("original")).alias("fewer"))
+    totals = pages.groupBy("site").agg(F.first("host").alias("host"), F.count("*").alias("all")).join(fewer, "site", "left")
+    totals = saved(spark, totals.select("site", "host", (F.col("all") - F.coalesce("fewer", F.lit(0))).alias("total")), "hosts")
+    counts = (shared.join(small_side(copies), ["site", "page"], "left")
+              .groupBy("site", "line").agg(F.count_distinct(F.coalesce("original", "page")).alias("n")))
+    enough = F.col("n") >= min_pages
+    return saved(spark, counts.join(small_side(totals), "site").where(enough & (F.col("n") > max_ratio * F.col("total")))
+                 .groupBy("site").agg(F.first("host").alias("host"), F.collect_list("line").alias("lines")).select("host", "lines"), "boilerplate")
+
+
+def near_copies(shared: DataFrame) -> DataFrame:
+    """``site``, ``page`` and ``original`` (the same for all copies) of the pages that are near copies of others.
+
+    Such a page has at least ``COPIED`` of its lines and of its text in common with other pages.
+    Its two rarest common lines link it with the copies that lack one of them.
+    """
+    spark = shared.sparkSession
+    rare = F.slice(F.array_sort(F.collect_list(F.struct("n", "line"))), 1, 2)
+    mostly = (F.count("*") >= COPIED * F.first("of_lines")) & (F.sum("size") >= COPIED * F.first("of_size"))
+    copied = shared.groupBy("site", "page").agg(rare.alias("rare"), mostly.alias("mostly")).where("mostly")
+    ends = (F.xxhash64("site", F.element_at("rare", i)["line"]).alias(name) for i, name in ((1, "a"), (-1, "b")))
+    copied = saved(spark, copied.select("site", "page", *ends), "copied-pages")
+    roots = smallest_reachable(spark, copied.select("a", "b").distinct()).toDF("a", "original")
+    return saved(spark, copied.join(small_side(roots), "a").select("site", "page", "original"), "near-copies")
 
 
 def drop_boilerplate(docs: DataFrame, max_ratio: float = 0.02, min_pages: int = 10, host: str = "source") -> DataFrame:
