@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.llm import decontamination, language, lines, packing, simhash
-from tickmart.llm.common import saved, small_side
+from tickmart.llm.common import numbered, saved, small_side
 from tickmart.sources.tables import read_table
 
 
@@ -26,10 +26,12 @@ def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id stays."""
-    groups = simhash.near_duplicate_groups(docs, shingle=4, max_bits=4)
-    copies = saved(spark, groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "copies")
-    return docs.join(small_side(copies), "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near-duplicates, one row stays: the one with the smallest id, if any has one."""
+    rows = numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicate_groups(rows.select(key.alias("doc_id"), "text"), shingle=4, max_bits=4)
+    copies = saved(spark, groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id._row"), "copies")
+    return rows.join(small_side(copies), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

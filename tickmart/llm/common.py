@@ -23,6 +23,11 @@ def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a different number in ``_row`` for each row, saved so that the numbers stay."""
+    return saved(df.sparkSession, df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``limit`` rows, else unchanged.
 
