@@ -9,7 +9,7 @@ from tickmart.llm.common import saved, small_side
 from tickmart.llm.simhash import smallest_reachable
 from tickmart.sources.tables import read_table
 
-#: Least number of pages that make a line a common one.
+#: Least number of pages that make a line boilerplate on a small site.
 FEW = 3
 #: Least share of a near copy that other pages have too.
 COPIED = 0.75
@@ -25,7 +25,8 @@ def boilerplate(docs: DataFrame, max_ratio: float, min_pages: int, host: str = "
     """``host`` and ``lines``: the keys of the lines that make up a host's boilerplate.
 
     A line is boilerplate if more than ``max_ratio`` of the host's pages have it, and at least
-    ``min_pages`` of them. Pages of a host with the same text count as one, and so do near copies, so that a
+    ``min_pages`` of them; on fewer pages, from ``FEW`` on, if more than half of the host's pages
+    have it. Pages of a host with the same text count as one, and so do near copies, so that a
     page that was copied often does not make its own lines boilerplate. At most (lines a page /
     ``max_ratio``) lines of a host can be boilerplate, which bounds ``lines``.
     """
@@ -45,7 +46,7 @@ def boilerplate(docs: DataFrame, max_ratio: float, min_pages: int, host: str = "
     totals = saved(spark, totals.select("site", "host", (F.col("all") - F.coalesce("fewer", F.lit(0))).alias("total")), "hosts")
     counts = (shared.join(small_side(copies), ["site", "page"], "left")
               .groupBy("site", "line").agg(F.count_distinct(F.coalesce("original", "page")).alias("n")))
-    enough = F.col("n") >= min_pages
+    enough = (F.col("n") >= min_pages) | (F.col("n") >= FEW) & (F.col("n") > F.col("total") / 2)
     return saved(spark, counts.join(small_side(totals), "site").where(enough & (F.col("n") > max_ratio * F.col("total")))
                  .groupBy("site").agg(F.first("host").alias("host"), F.collect_list("line").alias("lines")).select("host", "lines"), "boilerplate")
 
