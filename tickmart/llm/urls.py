@@ -7,15 +7,10 @@ divided by its length. The limit is set on URLs that the models have not seen.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.llm.common import saved
+from tickmart.llm.common import saved, small_side
 from tickmart.sources.tables import read_table
 
 #: Verdict, host and path. A rule holds for its host and all subdomains, below its path.
@@ -30,6 +25,8 @@ RULES = [
 ORDER = 5
 #: Characters that begin and end each URL.
 START, END = "\x02", "\x03"
+#: Parts of one that steps are counted in.
+UNITS = 1 << 32
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -48,73 +45,54 @@ def by_rule(rules: list[tuple[str, str, str]]) -> Column:
     return found
 
 
-@dataclass
-class Models:
-    """Counts (allowed, blocked) of each n-gram, and of each context before any character."""
-
-    grams: dict[str, tuple[int, int]]
-    alphabet: int
-    contexts: dict[str, list[int]] = field(default_factory=dict)
-    known: dict[str, float] = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        for gram, counts in self.grams.items():
-            total = self.contexts.setdefault(gram[:-1], [0, 0])
-            for i in (0, 1):
-                total[i] += counts[i]
-
-    def step(self, gram: str) -> float:
-        """Log of how much likelier the last character is among allowed URLs, after the others.
-
-        Each order is smoothed by the next lower one, as if that had been seen twice.
-        """
-        if gram not in self.known:
-            chances = [1 / self.alphabet] * 2
-            for k in range(len(gram) - 1, -1, -1):
-                total = self.contexts.get(gram[k:-1])
-                if total is None:
-                    break
-                seen = self.grams.get(gram[k:], (0, 0))
-                chances = [(seen[i] + 2 * chances[i]) / (total[i] + 2) for i in (0, 1)]
-            if len(self.known) > 1_000_000:
-                self.known.clear()
-            self.known[gram] = math.log(chances[0] / chances[1])
-        return self.known[gram]
-
-    def score(self, url: str) -> float:
-        """Mean of the steps over all characters and the end."""
-        marked = START + url + END
-        return sum(self.step(marked[max(0, i - ORDER):i + 1]) for i in range(1, len(marked))) / (len(marked) - 1)
-
-
-def fit(labelled: DataFrame, max_grams: int = 300_000) -> Models:
-    """Count the n-grams of all rows of ``labelled`` (url, allowed).
-
-    The order varies: of the n-grams, the ``max_grams`` most frequent are kept, the shortest
-    first among equals, so rare contexts fall back to shorter ones. This bounds the models' size.
+def grams_until(url: Column, end: Column) -> Column:
+    """The n-grams of a marked URL that end at a place, the longest first."""
+    return F.transform(F.sequence(F.greatest(F.lit(1), end - ORDER), end), lambda start: url.substr(start, end - start + 1))
+
+
+def fit(labelled: DataFrame) -> DataFrame:
+    """``gram``, ``a`` and ``b``: how often each n-gram is in allowed and in blocked URLs.
+
+    All n-grams of the rows of ``labelled`` (url, allowed) are kept, in a table that grows with them.
     """
-    spark = labelled.sparkSession
     marked = F.concat(F.lit(START), "url", F.lit(END))
-    grams = F.explode(F.flatten(F.transform(F.sequence(F.lit(2), F.length(marked)), lambda end: F.transform(
-        F.sequence(F.greatest(F.lit(1), end - ORDER), end), lambda start: marked.substr(start, end - start + 1)))))
-    counts = labelled.select("allowed", grams.alias("gram")).groupBy("gram").agg(
-        F.count_if("allowed").alias("a"), F.count_if(~F.col("allowed")).alias("b"))
-    top = saved(spark, counts.orderBy(F.desc(F.col("a") + F.col("b")), F.length("gram"), "gram").limit(max_grams), "url-grams")
-    rows = top.toPandas()
-    return Models(dict(zip(rows["gram"], zip(rows["a"].tolist(), rows["b"].tolist()))), max(1, sum(len(g) == 1 for g in rows["gram"])))
+    grams = F.explode(F.flatten(F.transform(F.sequence(F.lit(2), F.length(marked)), lambda end: grams_until(marked, end))))
+    return saved(labelled.sparkSession, labelled.select("allowed", grams.alias("gram")).groupBy("gram").agg(
+        F.count_if("allowed").alias("a"), F.count_if(~F.col("allowed")).alias("b")), "url-grams")
 
 
-def scored(urls: DataFrame, models: Models) -> DataFrame:
-    """``url`` (in distinct rows) and its ``score``; above 0: likelier allowed."""
-    shared = urls.sparkSession.sparkContext.broadcast(models)
+def steps(wanted: DataFrame, grams: DataFrame) -> DataFrame:
+    """``gram`` and ``step``: how much likelier its last character is among allowed URLs, after the others.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            values = [shared.value.score(u or "") for u in b.column(b.num_columns - 1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(values, pa.float64())], [*b.schema.names, "score"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema.fields)
-    return urls.mapInArrow(run, f"{fields}, score double")
+    The step is a logarithm in units of 1 / ``UNITS``; whole numbers add up to the same sum in any
+    order. Each order is smoothed by the next lower one, as if that had been seen twice.
+    """
+    spark = grams.sparkSession
+    alphabet = max(1, grams.where(F.length("gram") == 1).count())
+    before = F.col("gram").substr(F.lit(1), F.length("gram") - 1)
+    contexts = saved(spark, grams.groupBy(before.alias("context")).agg(F.sum("a").alias("all_a"), F.sum("b").alias("all_b")), "url-contexts")
+    size = F.explode(F.sequence(F.lit(1), F.length("gram")))
+    orders = wanted.select("gram", size.alias("n")).withColumn("end", F.col("gram").substr(F.length("gram") - F.col("n") + 1, F.col("n")))
+    orders = orders.withColumn("context", F.col("end").substr(F.lit(1), F.col("n") - 1))
+    found = (orders.join(small_side(contexts), "context")
+             .join(small_side(grams.withColumnRenamed("gram", "end")), "end", "left")
+             .groupBy("gram").agg(F.array_sort(F.collect_list(F.struct(
+                 "n", *(F.coalesce(x, F.lit(0)).alias(x) for x in ("a", "b")), "all_a", "all_b"))).alias("orders")))
+    even = F.struct(F.lit(1 / alphabet).alias("a"), F.lit(1 / alphabet).alias("b"))
+    step = F.aggregate("orders", even, lambda p, x: F.struct(
+        *(((x[i] + 2 * p[i]) / (x[f"all_{i}"] + 2)).alias(i) for i in ("a", "b"))), lambda p: F.log(p["a"] / p["b"]))
+    return found.select("gram", F.round(step * UNITS).cast("bigint").alias("step"))
+
+
+def scored(urls: DataFrame, grams: DataFrame) -> DataFrame:
+    """Each different ``url`` and its ``score``, the mean step over all characters and the end; above 0: likelier allowed."""
+    spark = grams.sparkSession
+    marked = F.concat(F.lit(START), "url", F.lit(END))
+    longest = F.transform(F.sequence(F.lit(2), F.length(marked)), lambda end: marked.substr(F.greatest(F.lit(1), end - ORDER), F.least(end, F.lit(ORDER + 1))))
+    places = urls.select(F.coalesce("url", F.lit("")).alias("url")).distinct().select("url", F.explode(longest).alias("gram"))
+    known = saved(spark, steps(places.select("gram").distinct(), grams), "url-steps")
+    return (places.join(small_side(known), "gram", "left").groupBy("url")
+            .agg((F.coalesce(F.sum("step"), F.lit(0)) / F.count("*") / UNITS).alias("score")))
 
 
 def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, false_blocks: float = 0.01) -> DataFrame:
@@ -131,13 +109,13 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, false_blo
     labelled = ruled.where("found is not null").select("url", (F.col("found.verdict") == "allow").alias("allowed")).distinct()
     labelled = saved(spark, labelled, "ruled-urls")
     kept_back = F.pmod(F.xxhash64("url"), F.lit(10)) == 0
-    models = fit(labelled.where(~kept_back))
-    limit = scored(labelled.where(kept_back & F.col("allowed")).select("url"), models).agg(
+    scores = saved(spark, scored(ruled.select("url"), fit(labelled.where(~kept_back))), "url-scores")
+    limit = scores.join(labelled.where(kept_back & F.col("allowed")), "url", "left_semi").agg(
         F.percentile_approx("score", false_blocks, 10_000)).first()[0]
     limit = min(0.0, limit if limit is not None else 0.0)
-    columns = ruled.select("page_id", "host", "path", "found.rule", "found.verdict", "url")
+    columns = ruled.select("page_id", "host", "path", "found.rule", "found.verdict", F.coalesce("url", F.lit("")).alias("url"))
     guess = F.when(F.col("score") < limit, "block").otherwise("allow")
-    return scored(columns, models).select("page_id", "host", "path", "rule", F.coalesce("verdict", guess).alias("verdict"), "score")
+    return columns.join(scores, "url").select("page_id", "host", "path", "rule", F.coalesce("verdict", guess).alias("verdict"), "score")
 
 
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
