@@ -21,8 +21,9 @@ KNOWN = [("assign", ASSIGN, 12), ("access", "AKIA[A-Z0-9]{14,}", 18), ("hex", "[
 #: Strings of 20 characters or more that hold both a letter and a digit may be secrets.
 CANDIDATE = "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
-#: Character classes, the narrowest first, with the entropy in bits from which a window is random.
-CLASSES = [("[0-9a-fA-F]+", 3.0), ("[A-Za-z0-9]+", 3.7), (".+", 3.9)]
+#: Character classes, the narrowest first, with the entropy in bits from which a window is random:
+#: 99 % of the windows of random strings with 16, 36 and 62 or more different characters reach it.
+CLASSES = [("[0-9a-fA-F]+", 2.9), ("[a-z0-9]+|[A-Z0-9]+", 3.4), (".+", 3.64)]
 #: Harmless strings that look random: UUIDs, placeholders, alphabets and counting, paths of words.
 ALLOWED = ("(?i)[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|.*(example|sample|dummy|placeholder|your[_-]|x{6}).*"
            "|.*(0123456789|123456789|abcdefghij).*|([a-z]{2,}|[0-9]+)([/_=-]+([a-z]{2,}|[0-9]+))+[/_=-]*")
