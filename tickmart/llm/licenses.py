@@ -36,8 +36,8 @@ NOTICES = [
 ]
 WIDTH, STRIDE, VALUES = 12, 6, 20
 SHINGLE = 5
-#: Masks that turn one hash into many: the least of (hash xor mask) is the hash nearest to the mask.
-MASKS = [random.Random(i).getrandbits(63) for i in range(VALUES)]
+#: Each seed turns the hashes of the triples into others, in an order of its own.
+SEEDS = [random.Random(i).getrandbits(63) for i in range(VALUES)]
 
 
 def words(text: Column) -> Column:
@@ -48,17 +48,18 @@ def words(text: Column) -> Column:
 def signatures(df: DataFrame, key: str, stride: int) -> DataFrame:
     """``key`` and ``value``: the MinHash values of each window of the ``words``.
 
-    Values of different masks practically never agree, so they need no number.
+    Values of different seeds practically never agree, so they need no number.
     """
     triples = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
     # the last two start no triple, unless there are no others
     last = F.greatest(F.size("triples") - WIDTH, F.lit(0))
     starts = F.explode(F.sequence(F.lit(0), last + stride - 1, F.lit(stride)))
-    masks = F.explode(F.array(*map(F.lit, MASKS)))
+    seeds = F.explode(F.array(*map(F.lit, SEEDS)))
     # written out term by term, so that it compiles to plain comparisons
-    value = F.least(*(F.get("triples", F.col("at") + i).bitwiseXOR(F.col("mask")) for i in range(WIDTH - 2)))
+    parts = [F.get("triples", F.col("at") + i) for i in range(WIDTH - 2)]
+    value = F.least(*(F.when(p.isNotNull(), F.xxhash64(p, "seed")) for p in parts))
     return (df.select(key, triples.alias("triples")).select(key, "triples", starts.alias("at"))
-            .select(key, "triples", "at", masks.alias("mask")).select(key, value.alias("value")).where("value is not null"))
+            .select(key, "triples", "at", seeds.alias("seed")).select(key, value.alias("value")).where("value is not null"))
 
 
 def shingles(tokens: Column) -> Column:
