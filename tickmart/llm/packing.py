@@ -33,8 +33,9 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tok
 END_OF_DOCUMENT = 1
 #: Waiting pieces that are compared when a sequence is filled.
 POOL = 256
-#: Words and parts of texts whose ids a worker keeps; beyond that it starts afresh.
-CACHED_WORDS = 1_600_000
+#: Characters of the words and parts of texts whose ids a worker keeps; beyond that it starts afresh.
+#: A word takes some 200 bytes, so this comes to about 100 MB.
+CACHED_CHARS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -148,12 +149,14 @@ class Encoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.chars = 0
 
     def learn(self, parts: list[str]) -> None:
         """Encode new parts of texts, from their words."""
         split = {p: self.words.findall(p) for p in parts if not p.isalpha()}
         words = {p for p in parts if p.isalpha()}.union(*split.values())
         new = [w for w in words if w not in self.known]
+        self.chars += sum(map(len, new)) + sum(map(len, split))
         for k in range(0, len(new), 200):
             some = new[k:k + 200]
             ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
@@ -165,8 +168,9 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [t.lower().split() if "<|" not in t and self.plain.fullmatch(t) else None for t in texts]
-        if len(self.known) > CACHED_WORDS:
+        if self.chars > CACHED_CHARS:
             self.known.clear()
+            self.chars = 0
         self.learn([p for p in set().union(*(s for s in split if s)) if p not in self.known])
         get = self.known.__getitem__
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
