@@ -21,12 +21,14 @@ KNOWN = [("assign", ASSIGN, 12), ("access", "AKIA[A-Z0-9]{14,}", 18), ("hex", "[
 #: Strings of 20 characters or more that hold both a letter and a digit may be secrets.
 CANDIDATE = "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
+#: A name of a passing column that no table has.
+MAYBE = "candidates for secrets"
 #: Character classes, the narrowest first, with the entropy in bits from which a window is random:
 #: 99 % of the windows of random strings with 16, 36 and 62 or more different characters reach it.
 CLASSES = [("[0-9a-fA-F]+", 2.9), ("[a-z0-9]+|[A-Z0-9]+", 3.4), (".+", 3.64)]
 #: Harmless strings that look random: UUIDs, placeholders, alphabets and counting, paths of words.
 ALLOWED = ("(?i)[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|.*(example|sample|dummy|placeholder|your[_-]|x{6}).*"
-           "|.*(0123456789|123456789|abcdefghij).*|([a-z]{2,}|[0-9]+)([/_=-]+([a-z]{2,}|[0-9]+))+[/_=-]*")
+           "|.*(0123456789|123456789|abcdefghij).*|([a-z]{2,}|[0-9]+)([/_=-]++([a-z]{2,}+|[0-9]++))++[/_=-]*")
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -53,19 +55,23 @@ def peak_entropy(text: Column, width: int = WINDOW) -> Column:
     def term(c: Column) -> Column:
         return F.when(c > 1, c * F.log2(c)).otherwise(0.0)
 
-    def step(state: Column, i: Column) -> Column:
-        enters = F.ascii(text.substr(i, F.lit(1)))
-        leaves = F.when(i > width, F.ascii(text.substr(i - width, F.lit(1)))).otherwise(-1)
+    def step(state: Column, now: Column) -> Column:
+        enters, leaves = now["enters"], now["leaves"]
         more, less = F.get(state["counts"], enters), F.get(state["counts"], leaves)
         change = F.when(enters == leaves, 0.0).otherwise(
             term(more + 1) - term(more) + F.when(leaves >= 0, term(less - 1) - term(less)).otherwise(0.0))
         total = state["total"] + change
         counts = F.transform(state["counts"], lambda c, k: c + (k == enters).cast("int") - (k == leaves).cast("int"))
-        bits = F.when(i >= width, F.log2(F.lit(float(width))) - total / width).otherwise(0.0)
+        bits = F.when(now["full"], F.log2(F.lit(float(width))) - total / width).otherwise(0.0)
         return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["peak"], bits).alias("peak"))
 
+    # the string is taken apart once; each step then has the codes that enter and leave at hand
+    codes = F.transform(F.filter(F.split(text, ""), lambda c: c != ""), F.ascii)
+    lagged = F.concat(F.array_repeat(F.lit(-1), width), codes)
+    full = F.concat(F.array_repeat(F.lit(False), width - 1), F.array_repeat(F.lit(True), F.greatest(F.length(text) - width + 1, F.lit(0))))
+    steps = F.slice(F.arrays_zip(codes.alias("enters"), lagged.alias("leaves"), full.alias("full")), F.lit(1), F.length(text))
     start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("peak"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(text)), start, step, lambda s: s["peak"])
+    return F.aggregate(steps, start, step, lambda s: s["peak"])
 
 
 def random_enough(text: Column) -> Column:
@@ -82,7 +88,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     ``kind`` is assign, access, hex or, where none of these has any part of it, entropy; ``rank``
     is its place in this list. Harmless strings in ``ALLOWED`` are no entropy secrets, but the
     known forms always count. A null text counts as empty and has no secrets. Repeated rows
-    each get theirs; an empty table stays empty; all other columns stay.
+    each get theirs; an empty table stays empty. All other columns stay; one named ``secrets`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
 
@@ -96,11 +102,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         if kind == "assign":
             found = F.filter(found, lambda m: F.length(F.regexp_extract(m["found"], ASSIGN, 2)) >= least)
         base.append(spans(found, kind, rank))
-    out = docs.withColumn("secrets", F.concat(*base)).withColumn("_maybe", matches(text, CANDIDATE))
-    fresh = F.filter("_maybe", lambda m: ~m["found"].rlike(f"^({ALLOWED})$")
+    out = docs.withColumn("secrets", F.concat(*base)).withColumn(MAYBE, matches(text, CANDIDATE))
+    fresh = F.filter(MAYBE, lambda m: ~m["found"].rlike(f"^({ALLOWED})$")
                      & ~F.exists("secrets", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
     fresh = F.filter(fresh, lambda m: random_enough(m["found"]))
-    return out.withColumn("secrets", F.array_sort(F.concat("secrets", spans(fresh, "entropy", len(KNOWN))))).drop("_maybe")
+    return out.withColumn("secrets", F.array_sort(F.concat("secrets", spans(fresh, "entropy", len(KNOWN))))).drop(MAYBE)
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
