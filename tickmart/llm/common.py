@@ -23,17 +23,23 @@ def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: The column that ``numbered`` adds; no table has one of this name.
+ROW = "number_of_this_row"
+
+
 def numbered(df: DataFrame) -> DataFrame:
-    """``df`` with a different number in ``_row`` for each row, saved so that the numbers stay."""
-    return saved(df.sparkSession, df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    """``df`` with a different number in ``ROW`` for each row, saved so that the numbers stay."""
+    return saved(df.sparkSession, df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``limit`` rows, else unchanged.
+def small_side(df: DataFrame, size: Column | None = None) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``BROADCAST_ROWS`` rows, else unchanged.
 
-    Give it a saved table, so that the count costs next to nothing.
+    A row with arrays counts as ``size`` rows. Give it a saved table, so that the count costs
+    next to nothing.
     """
-    return F.broadcast(df) if df.count() <= limit else df
+    rows = df.count() if size is None else df.agg(F.sum(size)).first()[0] or 0
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
 def in_fold(key: Column, folds: int, fold: int) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmart.llm.common import numbered, saved, small_side
+from tickmart.llm.common import ROW, numbered, saved, small_side
 from tickmart.sources.tables import read_table
 
 #: Placeholders, from a range of characters that texts do not use.
@@ -121,9 +121,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_c
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that hold a benchmark item, whether or not they have an id of their own."""
     rows = numbered(docs)
-    leaks = benchmark_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
-    leaks = saved(docs.sparkSession, leaks.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
-    return rows.join(small_side(leaks), "_row", "left_anti").select(*docs.columns)
+    leaks = benchmark_leaks(rows.select(F.col(ROW).alias("doc_id"), "text"), benchmark)
+    leaks = saved(docs.sparkSession, leaks.select(F.col("doc_id").alias(ROW)).distinct(), "leaks")
+    return rows.join(small_side(leaks), ROW, "left_anti").select(*docs.columns)
 
 
 def leaked_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ has any, from five letters down to one. A text goes to the language with the bes
 from __future__ import annotations
 
 import re
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.llm.common import in_fold, saved
@@ -24,7 +25,9 @@ from tickmart.sources.tables import read_table
 UNDETERMINED = "und"
 #: Greatest n-gram length. A word has a space at each end, so that its ends count.
 LONGEST = 5
-WORD = re.compile(r"[^\W\d_]+")
+#: Signs like ½ and Ⅷ, which are neither letters nor digits but count as word characters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
 RESULT = "lang_pred string, score double"
 
 
@@ -37,13 +40,12 @@ class Model:
     scores: np.ndarray
 
 
-def fit(labelled: DataFrame, per_language: int = 1000, features: int = 20_000) -> Model:
+def fit(labelled: DataFrame, per_language: int = 1000) -> Model:
     """Learn from rows with ``text`` and ``lang``; rows where either is null are left out.
 
     The model learns from a sample of about ``per_language`` different texts of each language (all,
-    if it has no more), chosen by their hash, and keeps the ``features`` most frequent words and n-grams of each
-    length for each language; rarer words are scored by their n-grams. Its size is bounded by
-    these two numbers.
+    if it has no more), chosen by their hash, and keeps all their words and n-grams. Its size is
+    bounded by the sample.
     """
     spark = labelled.sparkSession
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
@@ -63,9 +65,7 @@ def fit(labelled: DataFrame, per_language: int = 1000, features: int = 20_000) -
         grams = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{n}}}))"), F.lit(1))
         features_of = features_of.union(counts.select("lang", "count", F.lit(n), F.explode(grams)))
     totals = features_of.groupBy("lang", "n", "gram").agg(F.sum("count").alias("k"))
-    top = Window.partitionBy("lang", "n").orderBy(F.desc("k"), "gram")
-    kept = totals.where("k > 1 or n > 0").withColumn("place", F.row_number().over(top)).where(F.col("place") <= features)
-    learned = saved(spark, kept.select("lang", "n", "gram", "k"), "language-features").toPandas()
+    learned = saved(spark, totals.select("lang", "n", "gram", "k"), "language-features").toPandas()
 
     rows: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
     number = count()
@@ -154,11 +154,11 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 def keep_identified(docs: DataFrame, min_score: float = 0.4) -> DataFrame:
     """The rows of ``docs`` in one of the languages they are labelled with themselves.
 
-    Rows go if they have no letter, or if no language stands out (``score`` under ``min_score``).
+    Rows go if they are null, have no letter, or if no language stands out (``score`` under
+    ``min_score``). Without any labelled row, all go. Repeated rows stay, and all columns stay as they are.
     """
-    model = fit(docs)
-    checked = identify(docs.select("*"), model)
-    return checked.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select(*docs.columns)
+    checked = identify(docs.select(F.struct("*").alias("row"), "text"), fit(docs))
+    return checked.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
