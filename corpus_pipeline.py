@@ -11,31 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmart.llm import decontamination, language, lines, packing, simhash
-from tickmart.llm.common import numbered, saved, small_side
+from tickmart.llm.common import ROW, numbered, saved, small_side
 from tickmart.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without letters, or in no language that the corpus is labelled with, go."""
+    """Documents that are null, without letters, or in no language that the corpus is labelled with, go."""
     return language.keep_identified(docs)
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lines on over 2 % of a source's pages go; the documents stay."""
+    """Lines on over 2 % of a source's pages go; the documents stay, even if nothing is left of one."""
     return lines.drop_boilerplate(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, one row stays: the one with the smallest id, if any has one."""
     rows = numbered(docs)
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
     groups = simhash.near_duplicate_groups(rows.select(key.alias("doc_id"), "text"), shingle=4, max_bits=4)
-    copies = saved(spark, groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id._row"), "copies")
-    return rows.join(small_side(copies), "_row", "left_anti").select(*docs.columns)
+    copies = saved(spark, groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id")[ROW].alias(ROW)), "copies")
+    return rows.join(small_side(copies), ROW, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold a benchmark item go."""
+    """Documents that hold a benchmark item go; null and empty ones stay."""
     return decontamination.drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
