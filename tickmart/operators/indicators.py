@@ -6,32 +6,34 @@ minimum length; rows with NULL prices still take a frame position.
 Frame sums are computed from running (prefix) sums instead of re-adding every frame:
 closes and returns are rounded to 4 decimals, so running sums as decimals are exact, and
 a frame's sum is ``running[i] - running[i-n]`` (``lag``), its count likewise. Each mean is
-the correctly rounded quotient of an exact sum, the Bollinger deviation comes from the
-exact ``n*sum(x^2) - sum(x)^2``; nothing depends on summation order, and the work per
-row is constant instead of growing with the 200-row frame. Running frames and ``lag``
+the correctly rounded quotient of an exact sum; it doesn't depend on summation order, and the
+work per row is constant instead of growing with the 200-row frame. Running frames and ``lag``
 share one distribution and ordering, so the whole table needs a single exchange and
-sort by symbol. Rolling max/min (14 rows) and the short means of derived doubles (MACD
-signal over 9, %D over 3) stay sliding frames.
+sort by symbol. Rolling max/min (14 rows), the Bollinger deviation (20) and the short means of
+derived doubles (MACD signal over 9, %D over 3) stay sliding frames.
 
 The moving averages keep their historic ``ema_*`` names although they are simple means.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.functions.numeric import safe_div
 from tickmart.schema import INDICATOR_COLUMNS, INDICATOR_TABLE_COLUMNS
 
+#: Rows before a row that its indicators depend on: the longest frame has 200 rows, and a signal
+#: line or %D, which are means of means, reach less far back.
+HISTORY_ROWS = 199
 RSI_OVERBOUGHT = 70.0
 RSI_OVERSOLD = 30.0
-PRICE_DECIMAL = "decimal(18,4)"
-# A close from here on is a vendor error: the means treat it as missing, so that one bad price
-# neither stops the build nor spoils the rows after it.
-PRICE_LIMIT = 1e10
-# Running sums of squared prices: narrow enough that differences keep all 8 decimals.
-SQUARE_DECIMAL = "decimal(30,8)"
+RETURN_DECIMAL = "decimal(18,4)"
+#: Closes with 24 digits before the point: wide enough for any number a vendor has sent as a price,
+#: and 10^10 of them still add up exactly.
+PRICE_DECIMAL = "decimal(28,4)"
 
 
 def _series() -> Window:
@@ -53,7 +55,7 @@ def exact_mean(c: Column, n: int) -> Column:
     A self-contained sliding form, for single columns; ``indicators`` gets the same
     values from running sums.
     """
-    c = F.when(F.abs(c) < PRICE_LIMIT, c).try_cast(PRICE_DECIMAL)
+    c = c.try_cast(PRICE_DECIMAL)
     total = F.sum(c).over(over(n)).cast("double")
     return total / F.nullif(F.count(c).over(over(n)).cast("double"), F.lit(0.0))
 
@@ -87,30 +89,51 @@ def _mean(sum_col: str, count_col: str, n: int) -> Column:
     return total / F.nullif(_frame_total(count_col, n).cast("double"), F.lit(0.0))
 
 
-def _sample_sd(sum_col: str, sq_col: str, count_col: str, n: int) -> Column:
-    """Sample standard deviation over n rows from exact running sums; NULL below 2 values."""
-    cnt = _frame_total(count_col, n)
-    s = _frame_total(sum_col, n).cast("decimal(16,4)")
-    q = _frame_total(sq_col, n).cast(SQUARE_DECIMAL)
-    num = (cnt.cast("decimal(3,0)") * q - s * s).cast("double")
-    return F.when(cnt >= 2, F.sqrt(num / (cnt * (cnt - 1)).cast("double")))
+def without_noise(difference: Column, price: Column) -> Column:
+    """0 where a difference of means is only their rounding error.
+
+    Prices have 4 decimals, so a difference of their means is 0 or far greater than this.
+    """
+    return F.when(F.abs(difference) < 1e-13 * F.abs(price), F.lit(0.0)).otherwise(difference)
+
+
+def with_history(daily: DataFrame, since: dt.date) -> DataFrame:
+    """The rows from ``since`` on, and for each symbol the older rows that their indicators depend on."""
+    back = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
+    older = daily.where(F.col("trade_date") < F.lit(since)).withColumn("_n", F.row_number().over(back))
+    return daily.where(F.col("trade_date") >= F.lit(since)).unionByName(older.where(F.col("_n") <= HISTORY_ROWS).drop("_n"))
+
+
+def around_changes(daily: DataFrame, changed: DataFrame) -> DataFrame:
+    """The daily rows whose indicators ``changed`` days can affect, and the rows those depend on.
+
+    A changed or added day is in the frames of the ``HISTORY_ROWS`` rows after it. ``affected`` tells
+    these rows from those that are only needed to compute them. Both are found by carrying the change
+    forward, and then the need backward, along each series.
+    """
+    series = Window.partitionBy("symbol").orderBy("trade_date")
+    marks = changed.select("symbol", "trade_date", F.lit(1).alias("_changed"))
+    rows = daily.join(marks.select("symbol").distinct(), "symbol", "left_semi").join(marks, ["symbol", "trade_date"], "left")
+    rows = rows.withColumn("affected", F.max("_changed").over(series.rowsBetween(-HISTORY_ROWS, 0)).isNotNull())
+    needed = F.max("affected").over(series.rowsBetween(0, HISTORY_ROWS))
+    return rows.withColumn("_needed", needed).where("_needed").drop("_changed", "_needed")
 
 
 def indicator_columns(daily: DataFrame, keep: list[str]) -> DataFrame:
     """All indicators plus the intermediate columns (gains/losses, rolling extremes)."""
-    close = F.when(F.abs("daily_close") < PRICE_LIMIT, F.col("daily_close")).try_cast(PRICE_DECIMAL)
+    close = F.col("daily_close").try_cast(PRICE_DECIMAL)
     ret = F.col("daily_return_pct")
     run = _running()
     prefixed = daily.select(
         *keep,
         F.coalesce(F.sum(close).over(run), F.lit(0).cast(PRICE_DECIMAL)).alias("_cs"),
-        F.coalesce(F.sum(close * close).over(run), F.lit(0)).try_cast(SQUARE_DECIMAL).alias("_cq"),
         F.count(close).over(run).alias("_cn"),
-        F.sum(gain(ret).try_cast(PRICE_DECIMAL)).over(run).alias("_gs"),
-        F.sum(loss(ret).try_cast(PRICE_DECIMAL)).over(run).alias("_ls"),
+        F.sum(gain(ret).try_cast(RETURN_DECIMAL)).over(run).alias("_gs"),
+        F.sum(loss(ret).try_cast(RETURN_DECIMAL)).over(run).alias("_ls"),
         F.count(F.lit(1)).over(run).alias("_rn"),
         F.max("daily_high").over(over(14)).alias("highest_high_14"),
         F.min("daily_low").over(over(14)).alias("lowest_low_14"),
+        F.stddev_samp("daily_close").over(over(20)).alias("_sd"),
     )
     first = prefixed.select(
         "*",
@@ -120,7 +143,6 @@ def indicator_columns(daily: DataFrame, keep: list[str]) -> DataFrame:
         _mean("_gs", "_rn", 14).alias("avg_gain_14"),
         _mean("_ls", "_rn", 14).alias("avg_loss_14"),
         (_mean("_cs", "_cn", 12) - _mean("_cs", "_cn", 26)).alias("macd_line"),
-        _sample_sd("_cs", "_cq", "_cn", 20).alias("_sd"),
     )
     c = F.col("daily_close")
     first = first.select(
@@ -137,7 +159,7 @@ def indicator_columns(daily: DataFrame, keep: list[str]) -> DataFrame:
     lower = F.col("ema_20") - F.lit(2.0) * F.col("_sd")
     return second.select(
         "*",
-        (F.col("macd_line") - F.col("signal_line")).alias("macd_histogram"),
+        without_noise(F.col("macd_line") - F.col("signal_line"), F.col("ema_20")).alias("macd_histogram"),
         F.col("ema_20").alias("bb_middle"),
         upper.alias("bb_upper"),
         lower.alias("bb_lower"),

@@ -20,21 +20,27 @@ from tickmart.functions.text import grouped_int_text
 from tickmart.operators import (
     analysis,
     assistant,
+    backtest,
     bars,
     catalog,
     daily,
     features,
+    history,
     indicators,
     loads,
     model,
+    neighbours,
     portfolio,
     quality,
     retrieval,
     staging,
+    timeframes,
     trend,
 )
+from tickmart.plans import refresh, user_tables
+from tickmart.plans.backfill import backfill
 from tickmart.plans.store import TableStore
-from tickmart.schema import BAR_FIELDS, DAILY_COLUMNS, INPUT_TABLES, RAW_COLUMNS
+from tickmart.schema import BAR_FIELDS, DAILY_COLUMNS, INPUT_TABLES, RAW_COLUMNS, RAW_PRICES_5M, USER_STOCK_COLUMNS
 from tickmart.session import scratch_path
 from tickmart.sources import export, vendor
 from tickmart.sources.tables import read_table, register_inputs, table_exists
@@ -275,8 +281,20 @@ def portfolio_total(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.portfolio_total(portfolio_positions(spark, root))
 
 
-def apply_watchlist_changes(spark: SparkSession, root: str) -> DataFrame:
-    return portfolio.apply_changes(read_table(spark, root, "user_stocks"), read_table(spark, root, "stock_changes"))
+def apply_watchlist_changes(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """The tracked symbols after all logged edits, saved as ``user_stocks`` of a table store.
+
+    A new store starts from the ``user_stocks`` of ``root``.
+    """
+    store = TableStore(spark, store_root or scratch_path(spark, "user-tables"))
+    if not store.exists(user_tables.USER_STOCKS_TABLE):
+        store.replace(user_tables.USER_STOCKS_TABLE, read_table(spark, root, "user_stocks").select(*USER_STOCK_COLUMNS))
+    return user_tables.save_changes(store, read_table(spark, root, "stock_changes"))
+
+
+def portfolio_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """The portfolio's value at the end of every trading day, from the edit log and daily closes."""
+    return history.portfolio_value_history(read_table(spark, root, "user_stocks"), read_table(spark, root, "stock_changes"), daily_bars(spark, root))
 
 
 DEFAULT_MIGRATION_TIME = dt.datetime(2024, 7, 1)
@@ -410,3 +428,35 @@ def feature_context_retrieval(spark: SparkSession, root: str, k: int = 3) -> Dat
 def intraday_gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Missing 5-minute slots per symbol and day between its first and last bar."""
     return analysis.intraday_gaps(raw_bars(spark, root))
+
+
+# ---------------------------------------------------------------- trends, signals and setups over time
+def multi_timeframe_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Whether hourly, daily, weekly and monthly trends agree, for each symbol and day."""
+    return timeframes.multi_timeframe_trend(build_stg_prices_5m(spark, root))
+
+
+def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What prices did 1, 5 and 20 rows after each technical signal."""
+    return backtest.signal_backtest(feature_rows(spark, root))
+
+
+def similar_market_setups(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The past days of any symbol that are most like each symbol's latest day, and what followed them."""
+    path = scratch_path(spark, "market-points")
+    neighbours.market_points(feature_rows(spark, root)).write.parquet(path)
+    return neighbours.similar_setups(spark.read.parquet(path), k)
+
+
+def vendor_gap_backfill(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Days that gained bars from the vendor downloads, after raw table and marts are repaired.
+
+    A new store is first built from the landed loads of ``root``.
+    """
+    store = TableStore(spark, store_root or scratch_path(spark, "marts"))
+    if not store.exists(refresh.RAW):
+        store.append(refresh.RAW, raw_bars(spark, root).sortWithinPartitions("symbol", "datetime"))
+    if not store.exists(refresh.DAILY):
+        store.replace_dates(refresh.DAILY, daily.daily_prices(staging.stg_prices_5m(store.read(refresh.RAW, RAW_PRICES_5M))))
+        refresh.rebuild_marts(store)
+    return backfill(store, land_vendor_downloads(spark, root))

@@ -73,7 +73,7 @@ ind AS (
 feat AS (
     SELECT symbol, trade_date, daily_open, daily_high, daily_low, daily_close, daily_volume, num_bars,
            daily_return_pct, ema_20, ema_50, ema_200, rsi_14, macd_line, signal_line,
-           macd_line - signal_line AS macd_histogram,
+           CASE WHEN abs(macd_line - signal_line) < 1e-13 * abs(ema_20) THEN 0 ELSE macd_line - signal_line END AS macd_histogram,
            bb_middle, bb_upper, bb_lower, bb_position, stoch_k, stoch_d,
            'Symbol: ' || symbol || ' | Close: ' || CAST(round_exact(daily_close, 2) AS VARCHAR)
              || ' | RSI: ' || CAST(round_exact(rsi_14, 1) AS VARCHAR)

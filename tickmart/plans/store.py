@@ -11,18 +11,29 @@ use the commit time as tag; streaming jobs use the micro-batch id, so the state
 batch b" is every commit tagged below b and a replayed batch can tell whether its own
 commit already exists.
 
+A table may also be stored by date. ``replace_dates`` then writes only the dates of the rows it
+is given, and all other dates keep their files. Repeating a write that failed half-way gives the
+same table.
+
 Paths go through the Hadoop FileSystem API, so the store works on any shared file
 system the cluster can reach.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickmart.session import scratch_path
+
+#: Sub-folder of a table that is stored by date, and the column that names the date's folder.
+BY_DATE, STORED_DATE = "by-date", "stored_date"
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -71,8 +82,12 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*[f"{self.root}/{name}/{p}" for p in parts])
 
+    def by_date(self, name: str) -> bool:
+        """Whether the table is stored by date."""
+        return self._fs.exists(self._Path(f"{self.root}/{name}/{BY_DATE}"))
+
     def exists(self, name: str) -> bool:
-        return bool(self._commits(name))
+        return self.by_date(name) or bool(self._commits(name))
 
     def names(self) -> list[str]:
         base = self._Path(self.root)
@@ -84,7 +99,9 @@ class TableStore:
     # ------------------------------------------------------------ read / write
     def read(self, name: str, schema: T.StructType | None = None, before: str | None = None) -> DataFrame | None:
         """Current content (latest snapshot plus later appends), optionally as it was
-        before the commit tag ``before``."""
+        before the commit tag ``before``. A table that is stored by date has only its current content."""
+        if self.by_date(name):
+            return self.read_dates(name)
         parts = self._visible(name, before)
         if not parts:
             return None
@@ -114,6 +131,35 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def read_dates(self, name: str, since: dt.date | None = None, dates: list[dt.date] | None = None) -> DataFrame:
+        """A table that is stored by date: all of it, from a date on, or some dates. Other files are not opened."""
+        rows = self.spark.read.parquet(f"{self.root}/{name}/{BY_DATE}")
+        if since is not None:
+            rows = rows.where(F.col(STORED_DATE) >= F.lit(since))
+        if dates is not None:
+            rows = rows.where(F.col(STORED_DATE).isin(dates))
+        return rows.drop(STORED_DATE)
+
+    def replace_dates(self, name: str, rows: DataFrame, column: str = "trade_date") -> None:
+        """Replace the dates that ``rows`` have with ``rows``; they may be computed from the table itself."""
+        path = scratch_path(self.spark, f"{name}-dates")
+        rows.write.parquet(path)
+        fresh = self.spark.read.schema(rows.schema).parquet(path).withColumn(STORED_DATE, F.col(column))
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))  # a given number keeps small dates from sharing one task
+        fresh.repartition(tasks, STORED_DATE).sortWithinPartitions(STORED_DATE, *[c for c in ("symbol",) if c in rows.columns]).write.mode(
+            "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(STORED_DATE).parquet(f"{self.root}/{name}/{BY_DATE}")
+
+    def merge_rows(self, name: str, rows: DataFrame, keys: list[str], column: str = "trade_date") -> None:
+        """Put ``rows`` in place of those with the same keys; only their dates are read and written.
+
+        Give it stored rows. Their different dates, at most one for each day of the calendar, go
+        through the driver to choose the files.
+        """
+        dates = [r[0] for r in rows.select(column).distinct().collect()]
+        if dates:
+            others = self.read_dates(name, dates=dates).join(rows.select(*keys), keys, "left_anti")
+            self.replace_dates(name, others.select(*rows.columns).unionByName(rows), column)
+
     def create_if_absent(self, name: str, schema: T.StructType) -> None:
         """Create an empty table with a fixed schema when the name has no commit yet."""
         if not self.exists(name):

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from tickmart.operators.portfolio import migrate_legacy
+from tickmart.operators.portfolio import apply_changes, apply_edit, migrate_legacy
 from tickmart.plans.store import TableStore
 from tickmart.schema import USER_STOCKS
 
@@ -37,3 +37,17 @@ def init_user_tables(store: TableStore, migrated_at: dt.datetime | None = None,
     store.replace(LEGACY_WATCHLIST, wl.limit(0))
     store.replace(LEGACY_HOLDINGS, hl.limit(0))
     return store.read(USER_STOCKS_TABLE, USER_STOCKS)
+
+
+def save_changes(store: TableStore, changes: DataFrame) -> DataFrame:
+    """Apply an edit log to the stored ``user_stocks``; replaying the same edits gives the same table."""
+    store.create_if_absent(USER_STOCKS_TABLE, USER_STOCKS)
+    store.replace(USER_STOCKS_TABLE, apply_changes(store.read(USER_STOCKS_TABLE, USER_STOCKS), changes))
+    return store.read(USER_STOCKS_TABLE, USER_STOCKS)
+
+
+def save_edit(store: TableStore, action: str, symbol: str, **fields: object) -> DataFrame:
+    """Apply one form edit to the stored ``user_stocks``; ``fields`` as in ``apply_edit``."""
+    store.create_if_absent(USER_STOCKS_TABLE, USER_STOCKS)
+    store.replace(USER_STOCKS_TABLE, apply_edit(store.read(USER_STOCKS_TABLE, USER_STOCKS), action, symbol, **fields))
+    return store.read(USER_STOCKS_TABLE, USER_STOCKS)

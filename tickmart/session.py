@@ -28,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "tickmart", **conf:
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # tables stored by date have a folder for each day; listing them takes no job of its own
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
