@@ -7,14 +7,18 @@ uniqueness is a grouped count on the key. Results are rows
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickmart.operators.staging import stg_prices, stg_prices_5m
 from tickmart.schema import RAW_PRICES_5M
 
+logger = logging.getLogger(__name__)
+
 
 def _status(failures: Column) -> Column:
     return F.when(failures == 0, F.lit("pass")).otherwise(F.lit("fail"))
@@ -131,36 +135,20 @@ def range_checks(raw: DataFrame, marts: DataFrame) -> DataFrame:
     return with_status(out)
 
 
-def raw_table_checks(raw: DataFrame) -> DataFrame:
-    """The staged-bar not-null checks and the raw key uniqueness check in one pass.
+def staged_checks(raw: DataFrame) -> DataFrame:
+    """Not-null checks of both staged tables as they come out of staging, and the key of the raw table.
 
-    Grouping raw bars on their key reuses the key distribution they already have; one
-    small global aggregate then yields every count. The staged tables are projections of
-    the raw bars (``stg_prices`` keeps rows with symbol, time and close), so their
-    NULL counts are counts over raw rows.
+    ``raw`` is read once for each table; give it a stored one.
     """
-    s, t, c = F.col("symbol").isNull(), F.col("datetime").isNull(), F.col("close").isNull()
-    per_key = raw.groupBy("symbol", "datetime").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.when(c, 1).otherwise(0)).alias("close_nulls")
-    )
-    kept = ~s & ~t & (F.col("n") > F.col("close_nulls"))
-    counts = per_key.agg(
-        F.sum(F.when(kept & s, F.col("n") - F.col("close_nulls")).otherwise(0)).alias("stg_symbol"),
-        F.sum(F.when(kept & t, F.col("n") - F.col("close_nulls")).otherwise(0)).alias("stg_time"),
-        F.lit(0).alias("stg_close"),
-        F.sum(F.when(s, F.col("n")).otherwise(0)).alias("s5_symbol"),
-        F.sum(F.when(t, F.col("n")).otherwise(0)).alias("s5_time"),
-        F.sum("close_nulls").alias("s5_close"),
-        F.count(F.when(F.col("n") > 1, 1)).alias("raw_unique"),
-    )
-    rows = [
-        ("stg_prices", "symbol", "not_null", "stg_symbol"),
-        ("stg_prices", "trade_datetime", "not_null", "stg_time"),
-        ("stg_prices", "close_price", "not_null", "stg_close"),
-        ("stg_prices_5m", "symbol", "not_null", "s5_symbol"),
-        ("stg_prices_5m", "trade_datetime", "not_null", "s5_time"),
-        ("stg_prices_5m", "close_price", "not_null", "s5_close"),
-        ("raw_prices_5m", "symbol+datetime", "unique", "raw_unique"),
-    ]
-    stack = ", ".join(f"'{a}', '{b}', '{k}', coalesce(CAST({col} AS BIGINT), 0)" for a, b, k, col in rows)
-    return counts.selectExpr(f"stack({len(rows)}, {stack}) AS (table_name, column_name, check, failures)")
+    columns = ["symbol", "trade_datetime", "close_price"]
+    return union_all([not_null_checks(stg_prices(raw), "stg_prices", columns), not_null_checks(stg_prices_5m(raw), "stg_prices_5m", columns),
+                      unique_check(raw, "raw_prices_5m", ["symbol", "datetime"])])
+
+
+def alert(results: DataFrame) -> list[str]:
+    """Log a warning for each failed check and return their names; there is a row for each check."""
+    failed = results.where("status = 'fail'").collect()
+    names = [" ".join(str(v) for v in r[:-2]) + f": {r['failures']} failures" for r in failed]
+    for name in names:
+        logger.warning("data check failed: %s", name)
+    return names

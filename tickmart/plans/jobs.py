@@ -72,6 +72,11 @@ def feature_rows(spark: SparkSession, root: str) -> DataFrame:
     return features.equity_features(daily_bars(spark, root))
 
 
+def store_at(spark: SparkSession, store_root: str | None, job: str) -> TableStore:
+    """The table store of a deployment, or a new one for a single run."""
+    return TableStore(spark, store_root or scratch_path(spark, job))
+
+
 # ---------------------------------------------------------------- raw bars
 def ingest_bar_batches(spark: SparkSession, root: str) -> DataFrame:
     """Final raw bar table after applying every landed load (first arrival wins)."""
@@ -120,23 +125,37 @@ def recent_bars_lookback(spark: SparkSession, root: str, days: int = 5) -> DataF
     return raw.filter(F.col("datetime") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
+#: The symbol that is loaded where no registry is configured.
+DEFAULT_SYMBOL = "AAPL"
+
+
 def symbol_universe(spark: SparkSession, root: str) -> DataFrame:
-    return portfolio.symbol_universe(read_table(spark, root, "symbol_registry"), read_table(spark, root, "user_stocks"))
+    configured = (read_table(spark, root, "symbol_registry") if table_exists(spark, root, "symbol_registry")
+                  else spark.range(1).select(F.lit(DEFAULT_SYMBOL).alias("symbol")))
+    return portfolio.symbol_universe(configured, read_table(spark, root, "user_stocks"))
 
 
 def universe_bars(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.universe_bars(raw_bars(spark, root), symbol_universe(spark, root))
 
 
-def warmup_backfill_load(spark: SparkSession, root: str, days: int = 60) -> DataFrame:
-    """Universe bars of the last ``days`` days before the newest bar (the warm-up load)."""
-    recent = recent_bars_lookback(spark, root, days)
-    return portfolio.universe_bars(recent, symbol_universe(spark, root))
+def warmup_backfill_load(spark: SparkSession, root: str, days: int = 60, store_root: str | None = None) -> DataFrame:
+    """The raw bar table after the warm-up load: universe bars of the last ``days`` days before the newest one.
+
+    Bars that the table has are left alone, so a second run inserts nothing.
+    """
+    recent = portfolio.universe_bars(recent_bars_lookback(spark, root, days), symbol_universe(spark, root))
+    store = store_at(spark, store_root, "warm-up")
+    refresh.ingest_load(store, recent.withColumn("line_no", F.lit(0).cast("bigint")))
+    return store.read(refresh.RAW, RAW_PRICES_5M)
 
 
 # ---------------------------------------------------------------- staging / daily
 def build_stg_prices_5m(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stg_prices_5m(raw_bars(spark, root))
+    """The staged bars, which then also are the view ``stg_prices_5m``."""
+    staged = staging.stg_prices_5m(raw_bars(spark, root))
+    staged.createOrReplaceTempView("stg_prices_5m")
+    return staged
 
 
 def build_stg_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -286,7 +305,7 @@ def apply_watchlist_changes(spark: SparkSession, root: str, store_root: str | No
 
     A new store starts from the ``user_stocks`` of ``root``.
     """
-    store = TableStore(spark, store_root or scratch_path(spark, "user-tables"))
+    store = store_at(spark, store_root, "user-tables")
     if not store.exists(user_tables.USER_STOCKS_TABLE):
         store.replace(user_tables.USER_STOCKS_TABLE, read_table(spark, root, "user_stocks").select(*USER_STOCK_COLUMNS))
     return user_tables.save_changes(store, read_table(spark, root, "stock_changes"))
@@ -314,8 +333,11 @@ def migrate_legacy_user_tables(spark: SparkSession, root: str, keep_unmatched: b
 
 
 # ---------------------------------------------------------------- loads and refresh
-def etl_run_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return loads.load_metrics(landed(spark, root))
+def etl_run_metrics(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """One row for each load, kept as the table ``etl_run_metrics``."""
+    store = store_at(spark, store_root, "run-metrics")
+    store.replace("etl_run_metrics", loads.load_metrics(landed(spark, root)))
+    return store.read("etl_run_metrics")
 
 
 def bar_revision_report(spark: SparkSession, root: str) -> DataFrame:
@@ -358,22 +380,33 @@ def export_raw_subset(spark: SparkSession, root: str, symbols: list[str] | None
 
 
 # ---------------------------------------------------------------- data quality
-def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+def checked(store: TableStore, table: str, results: DataFrame) -> DataFrame:
+    """Keep the results of the checks as a table and log those that failed."""
+    store.replace(table, results.coalesce(1))
+    results = store.read(table)
+    quality.alert(results)
+    return results
+
+
+def data_quality_report(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Declared checks: staged not-null, key uniqueness of raw bars, landed rows and
-    tracked symbols, and raw schema conformance (raw bars are deduplicated once)."""
-    raw = raw_bars(spark, root)
+    tracked symbols, and raw schema conformance. The results are kept as ``data_quality``."""
+    path = scratch_path(spark, "checked-bars")
+    raw_bars(spark, root).write.parquet(path)
+    raw = spark.read.schema(RAW_PRICES_5M).parquet(path)
     checks = [
-        quality.raw_table_checks(raw),
+        quality.staged_checks(raw),
         quality.unique_check(landed(spark, root), "bar_batches", ["symbol", "datetime"]),
         quality.unique_check(read_table(spark, root, "user_stocks"), "user_stocks", ["symbol"]),
         quality.schema_check(raw, "raw_prices_5m"),
     ]
-    return quality.with_status(quality.union_all(checks))
+    return checked(store_at(spark, store_root, "checks"), "data_quality", quality.with_status(quality.union_all(checks)))
 
 
-def dq_unique_range_checks(spark: SparkSession, root: str) -> DataFrame:
+def dq_unique_range_checks(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Key uniqueness and plausible ranges of the marts; the results are kept as ``mart_checks``."""
     marts = indicators.indicators(daily_bars(spark, root), keep=DAILY_COLUMNS)
-    return quality.range_checks(raw_bars(spark, root), marts)
+    return checked(store_at(spark, store_root, "checks"), "mart_checks", quality.range_checks(raw_bars(spark, root), marts))
 
 
 # ---------------------------------------------------------------- catalog
@@ -383,13 +416,23 @@ def list_tables(spark: SparkSession, root: str, store_root: str | None = None) -
     return catalog.list_tables(spark, inputs, built)
 
 
-def describe_table(spark: SparkSession, root: str, name: str = "vendor_wide") -> DataFrame:
-    known = name in INPUT_TABLES
-    return catalog.describe(spark, read_table(spark, root, name) if known else None)
+def known_table(spark: SparkSession, root: str, name: str, store_root: str | None) -> DataFrame | None:
+    """An input table, or a built or staged one of a store; None if there is none of this name."""
+    if name in INPUT_TABLES:
+        return read_table(spark, root, name)
+    built = refresh.open_tables(TableStore(spark, store_root)) if store_root else []
+    return spark.table(name) if name in built else None
+
+
+def describe_table(spark: SparkSession, root: str, name: str = "vendor_wide", store_root: str | None = None) -> DataFrame:
+    return catalog.describe(spark, known_table(spark, root, name, store_root))
 
 
-def preview_rows(spark: SparkSession, root: str, name: str = "bar_batches", n: int = 100) -> DataFrame:
-    return catalog.preview(read_table(spark, root, name), n)
+def preview_rows(spark: SparkSession, root: str, name: str = "bar_batches", n: int = 100, store_root: str | None = None) -> DataFrame:
+    table = known_table(spark, root, name, store_root)
+    if table is None:
+        raise ValueError(f"no table {name!r}")
+    return catalog.preview(table, n)
 
 
 DEFAULT_ADHOC_SQL = (
@@ -398,8 +441,10 @@ DEFAULT_ADHOC_SQL = (
 )
 
 
-def adhoc_sql(spark: SparkSession, root: str, text: str = DEFAULT_ADHOC_SQL) -> DataFrame:
+def adhoc_sql(spark: SparkSession, root: str, text: str = DEFAULT_ADHOC_SQL, store_root: str | None = None) -> DataFrame:
     register_inputs(spark, root)
+    if store_root:
+        refresh.open_tables(TableStore(spark, store_root))
     return catalog.run_sql(spark, text)
 
 
@@ -453,7 +498,7 @@ def vendor_gap_backfill(spark: SparkSession, root: str, store_root: str | None =
 
     A new store is first built from the landed loads of ``root``.
     """
-    store = TableStore(spark, store_root or scratch_path(spark, "marts"))
+    store = store_at(spark, store_root, "marts")
     if not store.exists(refresh.RAW):
         store.append(refresh.RAW, raw_bars(spark, root).sortWithinPartitions("symbol", "datetime"))
     if not store.exists(refresh.DAILY):

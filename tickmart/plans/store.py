@@ -24,6 +24,8 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,10 @@ from tickmart.session import scratch_path
 BY_DATE, STORED_DATE = "by-date", "stored_date"
 
 
+class RunInProgress(RuntimeError):
+    """Another run of the same job is open."""
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -44,6 +50,24 @@ class TableStore:
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
 
+    @contextmanager
+    def one_run(self, job: str, hours: float = 6.0) -> Iterator[None]:
+        """Hold the only run of ``job``, or raise ``RunInProgress``.
+
+        Each run has a file of its own while it lasts; of runs that start together, the one whose
+        file sorts first goes on. A run that was lost stops blocking others after ``hours``.
+        """
+        folder, now = f"{self.root}/_runs/{job}", int(time.time() * 1000)
+        own = self._Path(f"{folder}/{now:015d}-{uuid.uuid4().hex}")
+        self._fs.create(own).close()
+        try:
+            names = [st.getPath().getName() for st in self._fs.listStatus(self._Path(folder))]
+            if any(now - hours * 3_600_000 < int(n.split("-")[0]) and n < own.getName() for n in names if "-" in n):
+                raise RunInProgress(f"{job} is already running on {self.root}")
+            yield
+        finally:
+            self._fs.delete(own, False)
+
     # ------------------------------------------------------------ listing
     def _commits(self, name: str) -> list[str]:
         base = self._Path(f"{self.root}/{name}")

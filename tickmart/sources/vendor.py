@@ -53,8 +53,8 @@ def land_vendor_downloads(wide: DataFrame, registry_symbols: list[str], landed_a
     if not structs:
         return spark.createDataFrame([], RAW_PRICES_5M)
     stamp = F.lit(landed_at.isoformat(sep=" ")).cast("timestamp_ntz")
-    dtype = dict(wide.dtypes).get("datetime")
-    when = utc_wall_clock("datetime") if dtype == "timestamp" else F.col("datetime").cast("timestamp_ntz")
+    time = names.get("datetime") or names["date"]  # daily downloads name it date
+    when = utc_wall_clock(time) if dict(wide.dtypes)[time] == "timestamp" else F.col(time).cast("timestamp_ntz")
     long = wide.select(
         F.col("download_id").alias("load_batch_id"), when.alias("datetime"), F.inline(F.array(*structs))
     )
