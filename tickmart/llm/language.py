@@ -8,7 +8,6 @@ has any, from five letters down to one. A text goes to the language with the bes
 from __future__ import annotations
 
 import re
-import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,9 +24,7 @@ from tickmart.sources.tables import read_table
 UNDETERMINED = "und"
 #: Greatest n-gram length. A word has a space at each end, so that its ends count.
 LONGEST = 5
-#: Signs like ½ and Ⅷ, which are neither letters nor digits but count as word characters.
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 RESULT = "lang_pred string, score double"
 
 
@@ -64,20 +61,17 @@ def fit(labelled: DataFrame, per_language: int = 1000) -> Model:
     for n in range(1, LONGEST + 1):
         grams = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{n}}}))"), F.lit(1))
         features_of = features_of.union(counts.select("lang", "count", F.lit(n), F.explode(grams)))
-    totals = features_of.groupBy("lang", "n", "gram").agg(F.sum("count").alias("k"))
-    learned = saved(spark, totals.select("lang", "n", "gram", "k"), "language-features").toPandas()
+    by_language = [F.sum(F.when(F.col("lang") == lang, F.col("count")).otherwise(0)).alias(f"k{i}") for i, lang in enumerate(languages)]
+    learned = saved(spark, features_of.groupBy("n", "gram").agg(*by_language), "language-features").toArrow()
 
+    lengths = learned["n"].to_numpy()
+    seen = np.stack([learned[f"k{i}"].to_numpy() for i in range(len(languages))], axis=1).astype(float)
     rows: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
-    number = count()
-    for n, gram in zip(learned["n"], learned["gram"]):
-        if gram not in rows[n]:
-            rows[n][gram] = next(number)
-    seen = np.zeros((next(number), len(languages)))
-    at = [rows[n][g] for n, g in zip(learned["n"], learned["gram"])]
-    seen[at, [languages.index(x) for x in learned["lang"]]] = learned["k"]
+    for number, (n, gram) in enumerate(zip(lengths.tolist(), learned["gram"].to_pylist())):
+        rows[n][gram] = number
     scores = np.zeros_like(seen)
-    for part in rows:  # each length is a distribution of its own
-        own = np.fromiter(part.values(), int, len(part))
+    for n in range(LONGEST + 1):  # each length is a distribution of its own
+        own = np.flatnonzero(lengths == n)
         # what a language never shows is as rare in all of them: half an occurrence in the one with most text
         totals = np.maximum(seen[own].sum(axis=0), 1)
         scores[own] = np.log(np.maximum(seen[own] / totals, 0.5 / totals.max(initial=1)))
@@ -114,8 +108,12 @@ def predict(texts: list[str | None], model: Model) -> tuple[list[str], list[floa
     numbers: dict[str, int] = defaultdict(count().__next__)
     found = [np.fromiter(map(numbers.__getitem__, WORD.findall((t or "").lower())), np.int64) for t in texts]
     if not model.languages or not numbers:
-        return [model.languages[0] if len(f) and model.languages else UNDETERMINED for f in found], [0.0] * len(texts)
+        return [UNDETERMINED] * len(texts), [0.0] * len(texts)
     by_word = word_scores(list(numbers), model)
+    # signs like ½ are word characters, but a word has a letter
+    lettered = np.array([w.isalpha() or any(map(str.isalpha, w)) for w in numbers])
+    if not lettered.all():
+        found = [f[lettered[f]] for f in found]
     languages, scores = [], []
     for f in found:
         if not len(f):
