@@ -69,7 +69,7 @@ def fit(labelled: DataFrame, per_language: int = 1000) -> Model:
     rows: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
     for number, (n, gram) in enumerate(zip(lengths.tolist(), learned["gram"].to_pylist())):
         rows[n][gram] = number
-    scores = np.zeros_like(seen)
+    scores = np.zeros(seen.shape, np.float32)
     for n in range(LONGEST + 1):  # each length is a distribution of its own
         own = np.flatnonzero(lengths == n)
         # what a language never shows is as rare in all of them: half an occurrence in the one with most text

@@ -34,8 +34,8 @@ END_OF_DOCUMENT = 1
 #: Waiting pieces that are compared when a sequence is filled.
 POOL = 256
 #: Characters of the words and parts of texts whose ids a worker keeps; beyond that it starts afresh.
-#: A word takes some 200 bytes, so this comes to about 100 MB.
-CACHED_CHARS = 5_000_000
+#: A word takes some 200 bytes, so this comes to about 60 MB.
+CACHED_CHARS = 3_000_000
 
 
 @dataclass(frozen=True)
@@ -151,6 +151,10 @@ class Encoder:
         self.known: dict[str, bytes] = {}
         self.chars = 0
 
+    def forget(self) -> None:
+        self.known = {}
+        self.chars = 0
+
     def learn(self, parts: list[str]) -> None:
         """Encode new parts of texts, from their words."""
         split = {p: self.words.findall(p) for p in parts if not p.isalpha()}
@@ -169,8 +173,7 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [t.lower().split() if "<|" not in t and self.plain.fullmatch(t) else None for t in texts]
         if self.chars > CACHED_CHARS:
-            self.known.clear()
-            self.chars = 0
+            self.forget()
         self.learn([p for p in set().union(*(s for s in split if s)) if p not in self.known])
         get = self.known.__getitem__
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
@@ -179,7 +182,7 @@ class Encoder:
                 for s, t in zip(split, texts)]
 
 
-_encoders: dict[int, Encoder] = {}  # one for each worker and tokenizer: its words serve later tasks too
+_encoders: dict[int, Encoder] = {}  # one for each worker and tokenizer: the tokenizer serves later tasks too
 
 
 def encoder(definition: str) -> Encoder:
@@ -201,7 +204,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, limits: Limits = Limits
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = encoder(shared.value).encode, Packer(limits)
+        tokenizer, packer = encoder(shared.value), Packer(limits)
+        encode = tokenizer.encode
         number = TaskContext.get().partitionId() << 33
         types = {"ids_crc32": pa.int64()}
 
@@ -228,6 +232,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, limits: Limits = Limits
                 keys, texts, prompts = (c.to_pylist() for c in batch.slice(k, 250).columns)
                 yield rows(packer.add(pieces(keys, [t or "" for t in texts], prompts)))
         yield rows(packer.fill())
+        tokenizer.forget()  # the worker lives on; its memory is for other jobs now
 
     prompt = F.col(prompt_chars).cast("int") if prompt_chars else F.lit(0)
     return docs.select("doc_id", "text", prompt.alias("prompt")).mapInArrow(run, PIECES)
