@@ -14,7 +14,7 @@ from tickmart.schema import INPUT_TABLES
 def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in INPUT_TABLES:
+    for name in [*INPUT_TABLES, "embeddings"]:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

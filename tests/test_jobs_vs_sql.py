@@ -58,6 +58,7 @@ CASES = [
     ("list_tables", "list_tables", False),
     ("adhoc_sql", "adhoc_sql", False),
     ("intraday_gap_report", "intraday_gap_report", False),
+    ("embedding_search", "embedding_search", False),
 ]
 
 

@@ -174,6 +174,34 @@ def indicators(daily: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return indicator_columns(daily, keep).select(*keep, *INDICATOR_COLUMNS)
 
 
+def in_parts(daily: DataFrame, rows: int) -> DataFrame:
+    """``daily`` with each series cut into parts of ``rows`` rows in time order.
+
+    ``_part`` numbers the parts of a symbol. The last ``HISTORY_ROWS`` rows of a part are carried into
+    the next one as well, marked by ``_carried``, so that its frames are whole. A row's place in its
+    series is its place in its year plus the rows of earlier years, so no task sees a whole series.
+    """
+    if rows < HISTORY_ROWS:
+        raise ValueError(f"a part needs at least {HISTORY_ROWS} rows")
+    dated = daily.withColumn("_year", F.year("trade_date"))
+    earlier = Window.partitionBy("symbol").orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)
+    before = dated.groupBy("symbol", "_year").count().select("symbol", "_year", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    in_year = F.row_number().over(Window.partitionBy("symbol", "_year").orderBy("trade_date"))
+    placed = dated.join(before, ["symbol", "_year"]).withColumn("_place", F.col("_before") + in_year - 1)
+    part = F.floor(F.col("_place") / rows)
+    parts = F.when(F.col("_place") % rows >= rows - HISTORY_ROWS, F.array(part, part + 1)).otherwise(F.array(part))
+    return placed.select("*", F.posexplode(parts).alias("_copy", "_part")).select(
+        *daily.columns, "_part", (F.col("_copy") > 0).alias("_carried"))
+
+
+def indicators_in_parts(daily: DataFrame, keep: list[str] | None = None, rows: int = 1000) -> DataFrame:
+    """The same rows as ``indicators``, for series too long for one task or too few to keep a cluster busy."""
+    keep = keep or [c for c in INDICATOR_TABLE_COLUMNS if c not in INDICATOR_COLUMNS]
+    series = in_parts(daily, rows).withColumn("symbol", F.struct("symbol", "_part"))
+    found = indicators(series, [*keep, "_carried"]).where(~F.col("_carried"))
+    return found.withColumn("symbol", F.col("symbol.symbol")).select(*keep, *INDICATOR_COLUMNS)
+
+
 def indicator_table(daily: DataFrame) -> DataFrame:
     """The daily indicator table: daily columns without num_bars plus 13 indicators."""
     return indicators(daily).select(*INDICATOR_TABLE_COLUMNS)

@@ -36,6 +36,7 @@ from tickmart.operators import (
     staging,
     timeframes,
     trend,
+    vectors,
 )
 from tickmart.plans import refresh, user_tables
 from tickmart.plans.backfill import backfill
@@ -196,9 +197,12 @@ def price_series_with_fallback(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- indicators
-def build_indicators_1d(spark: SparkSession, root: str) -> DataFrame:
+def build_indicators_1d(spark: SparkSession, root: str, part_rows: int | None = None) -> DataFrame:
     """The indicator table; ``plans.refresh.rebuild_marts`` writes it range-partitioned
-    and sorted by (symbol, trade_date)."""
+    and sorted by (symbol, trade_date). With ``part_rows``, series are cut into parts of that
+    many rows, so that one dominant symbol is the work of many tasks."""
+    if part_rows:
+        return indicators.indicators_in_parts(daily_bars(spark, root), rows=part_rows)
     return indicators.indicator_table(daily_bars(spark, root))
 
 
@@ -493,6 +497,11 @@ def similar_market_setups(spark: SparkSession, root: str, k: int = 10) -> DataFr
     return neighbours.similar_setups(spark.read.parquet(path), k)
 
 
+def embedding_search(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The most similar other vectors of every vector in the assistant's index."""
+    return vectors.similar_vectors(read_table(spark, root, "embeddings"), k)
+
+
 def vendor_gap_backfill(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Days that gained bars from the vendor downloads, after raw table and marts are repaired.
 
