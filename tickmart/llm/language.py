@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -127,6 +127,22 @@ def predict(texts: list[str | None], model: Model) -> tuple[list[str], list[floa
     return languages, scores
 
 
+def with_languages(rows: DataFrame, text_of: Callable[[pa.RecordBatch], pa.Array], model: Model) -> DataFrame:
+    """``rows`` with ``lang_pred`` and ``score``; ``text_of`` finds the texts in a batch, so they are sent only once."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+    names = rows.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for k in range(0, whole.num_rows, 500):
+                b = whole.slice(k, 500)
+                found = predict(text_of(b).to_pylist(), shared.value)
+                yield pa.RecordBatch.from_arrays([*b.columns, *map(pa.array, found)], [*names, "lang_pred", "score"])
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+    return rows.mapInArrow(run, f"{fields}, {RESULT}")
+
+
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1) for every row, from its whole ``text`` alone.
 
@@ -134,19 +150,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     has learned no language. Ties go to the language that sorts first. Columns of ``docs`` with
     the two result names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    source = docs.select(*kept, F.col("text").alias("_text"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for k in range(0, whole.num_rows, 500):
-                b = whole.slice(k, 500)
-                found = predict(b.column(len(kept)).to_pylist(), shared.value)
-                yield pa.RecordBatch.from_arrays([*b.columns[:-1], *map(pa.array, found)], [*kept, "lang_pred", "score"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1])
-    return source.mapInArrow(run, f"{fields}, {RESULT}")
+    return with_languages(docs.drop("lang_pred", "score"), lambda batch: batch.column("text"), model)
 
 
 def keep_identified(docs: DataFrame, min_score: float = 0.4) -> DataFrame:
@@ -155,7 +159,8 @@ def keep_identified(docs: DataFrame, min_score: float = 0.4) -> DataFrame:
     Rows go if they are null, have no letter, or if no language stands out (``score`` under
     ``min_score``). Without any labelled row, all go. Repeated rows stay, and all columns stay as they are.
     """
-    checked = identify(docs.select(F.struct("*").alias("row"), "text"), fit(docs))
+    place = docs.columns.index("text")
+    checked = with_languages(docs.select(F.struct("*").alias("row")), lambda batch: batch.column(0).field(place), fit(docs))
     return checked.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 
 
