@@ -12,19 +12,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors in a block, on average.
-BLOCK = 4096
+#: Vectors in a block, on average, and the most numbers that they may have together.
+BLOCK, BLOCK_VALUES = 16_384, 1 << 23
 #: Rows of a product that are held at a time.
-SLICE = 256
+SLICE = 128
 #: Similarities that differ by less are ties.
 TIE = 1e-9
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` as doubles, where both are there, all elements are finite and one isn't 0."""
-    v = F.col("embedding").cast("array<double>")
-    finite = F.forall(v, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    return embeddings.select("vec_id", v.alias("embedding")).where(
+    """``vec_id`` and ``embedding``, where both are there, all elements are finite and one isn't 0."""
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    return embeddings.select("vec_id", "embedding").where(
         F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
 
@@ -59,7 +58,8 @@ def similar_vectors(embeddings: DataFrame, k: int = 10, block: int = BLOCK) -> D
     structure must; what is shuffled grows with the number of vectors times the number of blocks.
     """
     vectors = usable_vectors(embeddings)
-    blocks = max(1, -(-vectors.count() // block))
+    total, longest = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    blocks = max(1, -(-total // max(1, min(block, BLOCK_VALUES // (longest or 1)))))
     own = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     dealt = vectors.select("vec_id", "embedding", F.size("embedding").alias("length"), own.alias("own"), other.alias("other"))
@@ -68,7 +68,7 @@ def similar_vectors(embeddings: DataFrame, k: int = 10, block: int = BLOCK) -> D
     def compare(table: pa.Table) -> pa.Table:
         ids = table["vec_id"].to_numpy()
         values = table["embedding"].combine_chunks()
-        units = values.flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+        units = values.flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1).astype(float)
         units = units / np.abs(units).max(axis=1, keepdims=True)  # squares of the largest doubles would overflow
         units /= np.sqrt((units ** 2).sum(axis=1, keepdims=True))
         first = table["own"].to_numpy() == table["a"][0].as_py()
