@@ -107,3 +107,15 @@ def test_watchlist_edits_out_of_order(spark):
     out = {r.symbol: r for r in watchlist.current_user_stocks(TableStore(spark, store_root), initial).collect()}
     assert set(out) == {"BBB"}  # the older upsert of AAA arrived later but the delete stays
     assert out["BBB"].quantity == 0.0 and out["BBB"].tags == ""
+
+
+def test_a_backlog_takes_few_micro_batches(spark):
+    work = tempfile.mkdtemp(prefix="stream-backlog-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    for i in range(30):
+        _land(landing, i, _load(f"b{i:02d}", T(2024, 1, 2), [("AAA", T(2024, 1, 2, 14, i), 10.0, 10.0 + i, 1.0)]))
+    ckpt = os.path.join(work, "ckpt")
+    run_to_end(bars.latest_prices(spark, landing, os.path.join(work, "store"), ckpt))
+    assert [r.close for r in bars.latest_table(TableStore(spark, os.path.join(work, "store"))).collect()] == [39.0]
+    assert len([n for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit()]) == 1

@@ -14,7 +14,7 @@ from tickmart.operators.loads import datetime_bounds, new_bars
 from tickmart.operators.portfolio import latest_bars
 from tickmart.plans.store import TableStore, batch_tag
 from tickmart.schema import RAW_COLUMNS, RAW_PRICES_5M
-from tickmart.streaming.common import landed_stream, start
+from tickmart.streaming.common import FILES_PER_BATCH, landed_stream, start
 
 RAW = "raw_prices_5m"
 BAR_COLUMNS = ["symbol", "datetime", "open", "high", "low", "close", "volume"]
@@ -33,16 +33,18 @@ def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int) -> DataFram
     return store.read_commit(RAW, tag, RAW_PRICES_5M).select(*RAW_COLUMNS)
 
 
-def bar_ingest(spark, source: str, store_root: str, checkpoint: str, available_now: bool = True):
+def bar_ingest(spark, source: str, store_root: str, checkpoint: str, available_now: bool = True,
+               files_per_batch: int = FILES_PER_BATCH):
     store = TableStore(spark, store_root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(store, batch, batch_id)
 
-    return start(landed_stream(spark, source), process, checkpoint, available_now, "bar_ingest")
+    return start(landed_stream(spark, source, files_per_batch), process, checkpoint, available_now, "bar_ingest")
 
 
-def latest_prices(spark, source: str, store_root: str, checkpoint: str, available_now: bool = True):
+def latest_prices(spark, source: str, store_root: str, checkpoint: str, available_now: bool = True,
+                  files_per_batch: int = FILES_PER_BATCH):
     store = TableStore(spark, store_root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -56,7 +58,7 @@ def latest_prices(spark, source: str, store_root: str, checkpoint: str, availabl
             candidates = prev.select(*BAR_COLUMNS).unionByName(candidates)
         store.replace(LATEST, latest_bars(candidates).select(*BAR_COLUMNS), tag=tag)
 
-    return start(landed_stream(spark, source), process, checkpoint, available_now, "latest_prices")
+    return start(landed_stream(spark, source, files_per_batch), process, checkpoint, available_now, "latest_prices")
 
 
 def latest_table(store: TableStore) -> DataFrame:

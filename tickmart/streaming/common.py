@@ -18,9 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickmart.schema import LANDED_BARS
 
+#: Files that one micro-batch takes at most. Each micro-batch has a fixed cost, whatever its size, so a
+#: backlog is worked off many files at a time.
+FILES_PER_BATCH = 100
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of a folder as a stream, oldest file first, ``files_per_batch`` at a time."""
+
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Parquet files of a folder as a stream, oldest file first, up to ``files_per_batch`` at a time."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -29,8 +33,8 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     )
 
 
-def landed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed bar loads as a stream (one file per load keeps one load per micro-batch)."""
+def landed_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Landed bar loads as a stream. A micro-batch may hold many loads; the jobs keep their order."""
     return file_stream(spark, path, LANDED_BARS, files_per_batch)
 
 
