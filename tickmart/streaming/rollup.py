@@ -22,7 +22,7 @@ from tickmart.operators.staging import stg_prices_5m
 from tickmart.plans.store import TableStore, batch_tag
 from tickmart.schema import DAILY_COLUMNS, RAW_COLUMNS
 from tickmart.streaming.bars import ingest_batch
-from tickmart.streaming.common import landed_stream, start
+from tickmart.streaming.common import FILES_PER_BATCH, landed_stream, start
 
 ACCEPTED = "rollup_bars"
 DAILY = "rollup_daily"
@@ -47,7 +47,7 @@ def accept_late_rule(inserted: DataFrame, batch: DataFrame, watermark_before: dt
     if watermark_before is not None:
         seen = F.greatest(seen, F.lit(watermark_before.isoformat(sep=" ")).cast("timestamp_ntz"))
     loads = per_load.select("load_batch_id", seen.alias("_seen"))
-    rows = inserted.join(loads, "load_batch_id", "left")
+    rows = inserted.join(F.broadcast(loads), "load_batch_id", "left")  # one row per load
     limit = _day_end(F.to_date("datetime")) + F.expr("INTERVAL 5 DAYS")
     return rows.filter(F.col("_seen").isNull() | (F.col("_seen") <= limit)).select(*RAW_COLUMNS)
 
@@ -101,10 +101,11 @@ def closed_days(store: TableStore, tag: str, high: dt.datetime | None) -> DataFr
     return final
 
 
-def daily_rollup(spark, source: str, store_root: str, checkpoint: str, available_now: bool = True):
+def daily_rollup(spark, source: str, store_root: str, checkpoint: str, available_now: bool = True,
+                 files_per_batch: int = FILES_PER_BATCH):
     store = TableStore(spark, store_root)
     return start(
-        landed_stream(spark, source), lambda b, i: process_batch(store, b, i), checkpoint, available_now,
+        landed_stream(spark, source, files_per_batch), lambda b, i: process_batch(store, b, i), checkpoint, available_now,
         "daily_rollup",
     )
 
