@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tickmart.operators.portfolio import last_change_per_key, normalized_changes
 from tickmart.plans.store import TableStore, batch_tag
 from tickmart.schema import USER_STOCK_COLUMNS
-from tickmart.streaming.common import file_stream, start
+from tickmart.streaming.common import FILES_PER_BATCH, file_stream, start
 
 EDITS = "latest_edits"
 
@@ -34,7 +34,7 @@ CHANGES_SCHEMA = T.StructType(
 
 
 def watchlist_changes(spark, source: str, store_root: str, checkpoint: str, available_now: bool = True,
-                      schema: T.StructType = CHANGES_SCHEMA):
+                      schema: T.StructType = CHANGES_SCHEMA, files_per_batch: int = FILES_PER_BATCH):
     store = TableStore(spark, store_root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -46,7 +46,7 @@ def watchlist_changes(spark, source: str, store_root: str, checkpoint: str, avai
         merged = fresh if prev is None else prev.unionByName(fresh)
         store.replace(EDITS, last_change_per_key(merged), tag=tag)
 
-    return start(file_stream(spark, source, schema), process, checkpoint, available_now, "watchlist_changes")
+    return start(file_stream(spark, source, schema, files_per_batch), process, checkpoint, available_now, "watchlist_changes")
 
 
 def current_user_stocks(store: TableStore, initial: DataFrame) -> DataFrame:
