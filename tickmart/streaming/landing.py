@@ -10,17 +10,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickmart.plans.store import TableStore, batch_tag
 from tickmart.sources.vendor import land_vendor_downloads
-from tickmart.streaming.common import file_stream, start
+from tickmart.streaming.common import FILES_PER_BATCH, file_stream, start
 
 LANDED = "landed_bars"
 
 
 def vendor_landing(spark, source: str, schema: T.StructType, registry_symbols: list[str], store_root: str,
-                   checkpoint: str, available_now: bool = True):
+                   checkpoint: str, available_now: bool = True, files_per_batch: int = FILES_PER_BATCH):
     store = TableStore(spark, store_root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -28,10 +29,10 @@ def vendor_landing(spark, source: str, schema: T.StructType, registry_symbols: l
         if store.has_commit(LANDED, tag):
             return
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        long = land_vendor_downloads(batch, registry_symbols, stamp)
         done = store.read(LANDED, before=tag)
         if done is not None:
-            long = long.join(done.select("load_batch_id").distinct(), "load_batch_id", "left_anti")
-        store.append(LANDED, long, tag=tag)
+            landed = done.select(F.col("load_batch_id").alias("download_id")).distinct()
+            batch = batch.join(landed, "download_id", "left_anti")
+        store.append(LANDED, land_vendor_downloads(batch, registry_symbols, stamp), tag=tag)
 
-    return start(file_stream(spark, source, schema), process, checkpoint, available_now, "vendor_landing")
+    return start(file_stream(spark, source, schema, files_per_batch), process, checkpoint, available_now, "vendor_landing")
