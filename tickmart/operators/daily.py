@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.functions.numeric import round_half_away, safe_div
@@ -23,6 +23,11 @@ def _last_by_time(value: str, time: str):
     return F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(time)))
 
 
+def open_to_close_return(open_: Column, close: Column) -> Column:
+    """Percent from the day's open to its close, rounded to 4 decimals."""
+    return round_half_away(safe_div(close - open_, open_) * 100.0, 4)
+
+
 def daily_prices(stg: DataFrame) -> DataFrame:
     """Daily bars per (symbol, trade_date) from staged 5-minute bars.
 
@@ -44,9 +49,7 @@ def daily_prices(stg: DataFrame) -> DataFrame:
     )
     return agg.select(
         *DAILY_COLUMNS[:-1],
-        round_half_away(
-            safe_div(F.col("daily_close") - F.col("daily_open"), F.col("daily_open")) * 100.0, 4
-        ).alias("daily_return_pct"),
+        open_to_close_return(F.col("daily_open"), F.col("daily_close")).alias("daily_return_pct"),
     )
 
 
