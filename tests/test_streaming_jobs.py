@@ -2,13 +2,17 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tickmart.plans.store import TableStore
-from tickmart.streaming import bars, rollup, watchlist
+from tickmart.operators.analysis import latest_per_symbol, signal_history
+from tickmart.operators.indicators import indicator_table
+from tickmart.operators.loads import refreshed_daily_after_loads
+from tickmart.streaming import bars, marts, rollup, watchlist
 from tickmart.streaming.common import run_to_end
 
 T = dt.datetime
@@ -109,6 +113,43 @@ def test_watchlist_edits_out_of_order(spark):
     assert out["BBB"].quantity == 0.0 and out["BBB"].tags == ""
 
 
+def _days_with_late_bars(folder):
+    """Made-up loads: three symbols over 48 days, with bars that come late, too late, again or a day ahead."""
+    chance, start = random.Random(5), T(2024, 1, 1, 14, 30)
+    for i in range(12):
+        rows = []
+        for symbol in ("AAA", "BBB", "CCC")[: 2 + i % 2]:
+            late = [4 * i - chance.randint(1, 9) for _ in range(3)]
+            for day in [*range(4 * i, 4 * i + 4), *late, 4 * i + 4]:
+                if day >= 0 and chance.random() < 0.8:
+                    price = round(50 + 10 * chance.random() + (40 if day % 16 == 0 else 0), 2)
+                    rows.append((symbol, start + dt.timedelta(days=day, minutes=5 * chance.randint(0, 3)), price, price + chance.choice([-1, 1]), 10.0))
+        _land(folder, i, _load(f"b{i:02d}", start + dt.timedelta(days=4 * i + 4), rows))
+
+
+def test_many_loads_in_a_micro_batch_end_like_single_runs(spark):
+    work = tempfile.mkdtemp(prefix="stream-runs-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    _days_with_late_bars(landing)
+    want, ids = {}, [f"b{i:02d}" for i in range(12)]
+    landed = spark.read.parquet(landing)
+    for i, load in enumerate(ids):
+        marts_then = indicator_table(refreshed_daily_after_loads(landed.where(landed.load_batch_id.isin(ids[: i + 1]))))
+        for r in signal_history(latest_per_symbol(marts_then)).collect():
+            for signal in (r.rsi_signal, r.bb_signal, r.macd_signal):
+                if signal:
+                    want.setdefault((r.symbol, r.trade_date, signal), load)
+    assert len(want) > 30 and len({k[2] for k in want}) > 4
+    store_root, ckpt = os.path.join(work, "store"), os.path.join(work, "ckpt")
+    run_to_end(marts.signal_alerts(spark, landing, store_root, ckpt, files_per_batch=5))
+    store = TableStore(spark, store_root)
+    alerts = store.read(marts.ALERTS).collect()
+    assert {(r.symbol, r.trade_date, r.signal): r.load_batch_id for r in alerts} == want and len(alerts) == len(want)
+    assert sorted(map(tuple, store.read(marts.INDICATORS).select(*marts_then.columns).collect())) == sorted(map(tuple, marts_then.collect()))
+    assert len([n for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit()]) == 3
+
+
 def test_a_backlog_takes_few_micro_batches(spark):
     work = tempfile.mkdtemp(prefix="stream-backlog-")
     landing = os.path.join(work, "landing")

@@ -1,13 +1,14 @@
 """Streaming mart maintenance and signal alerts, one hourly run per landed load.
 
-Each load of a micro-batch (in load order) is appended to the raw table, the daily
-table is refreshed by the incremental rule (days from high-water - 5 days; the first
-run is a full build), and indicator rows are brought up to date only for the refreshed
-days. Row-frame windows are not allowed on streams, so that update runs on the stored
+A run appends its load to the raw table, refreshes the daily table by the incremental rule
+(days from high-water - 5 days; the first run is a full build), and brings indicator rows
+up to date only for the refreshed days. The runs of all loads in a micro-batch are computed
+together, with the result of one run after the other, so a backlog of loads takes few
+micro-batches. Row-frame windows are not allowed on streams, so that update runs on the stored
 daily table inside ``foreachBatch``: for days from the cut-off on, each symbol's 199
 previous stored days are enough history (the longest frame is 200 rows; the nested MACD
 signal reaches 33 rows, %D 16). Signal alerts classify every symbol's latest indicator
-row after each run and append each (symbol, day, signal) the first time it appears.
+row as each run left it and append each (symbol, day, signal) the first time it appears.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmart.operators import daily as daily_ops
-from tickmart.operators.analysis import with_signals
+from tickmart.operators.alerts import DAYS_READ, day_versions, first_shown
+from tickmart.operators.analysis import latest_per_symbol
 from tickmart.operators.indicators import indicator_table
-from tickmart.operators.loads import LOAD_ORDER, datetime_bounds, new_bars
+from tickmart.operators.loads import bars_in_time, datetime_bounds, load_refreshes, new_bars
 from tickmart.operators.staging import stg_prices_5m
 from tickmart.plans.store import TableStore, batch_tag
-from tickmart.schema import DAILY_COLUMNS, INDICATOR_TABLE_COLUMNS, RAW_PRICES_5M
-from tickmart.streaming.common import landed_stream, start
+from tickmart.schema import DAILY_COLUMNS, INDICATOR_TABLE_COLUMNS, RAW_COLUMNS, RAW_PRICES_5M
+from tickmart.session import scratch_path
+from tickmart.streaming.common import FILES_PER_BATCH, landed_stream, start
 
 RAW = "raw_prices_5m"
 DAILY = "fct_daily_prices"
@@ -33,41 +36,54 @@ ALERTS = "signal_alerts"
 HISTORY_ROWS = 199
 
 
-def _upto(tag: str) -> str:
-    return tag + "~"
+def recomputed_bars(store: TableStore, batch: DataFrame, tag: str) -> tuple[DataFrame, dt.date | None]:
+    """The bars of all days that the runs of ``batch`` recompute, and the latest day stored before.
+
+    ``_run`` numbers the run that took a bar in, 0 for earlier micro-batches. A day that was too old
+    for one run is too old for all later ones, so stored bars from the first cut-off on all count.
+    """
+    target = store.read(DAILY, before=tag)
+    high = None if target is None else daily_ops.latest_trade_date(target)
+    new = store.read_commit(RAW, tag, RAW_PRICES_5M).withColumn("trade_date", F.to_date("datetime"))
+    columns = [*RAW_COLUMNS, "trade_date", "_run"]
+    bars = bars_in_time(new, load_refreshes(batch, target is not None, high)).select(*columns)
+    if high is not None:
+        stored = store.read(RAW, RAW_PRICES_5M, before=tag).filter(F.col("datetime") >= F.lit(refreshed_from(high)).cast("timestamp_ntz"))
+        bars = bars.unionByName(stored.select(*RAW_COLUMNS, F.to_date("datetime").alias("trade_date"), F.lit(0).alias("_run")))
+    return bars, high
 
 
-def refresh_run(store: TableStore, load: DataFrame, tag: str) -> None:
-    """One hourly run for one load, each output committed once under ``tag``.
+def refreshed_from(high: dt.date) -> dt.date:
+    return high - dt.timedelta(days=daily_ops.REFRESH_LOOKBACK_DAYS)
 
-    The refresh cut-off depends only on the daily table as it was before this run, so a
-    repeated run recomputes the same cut-off and the same rows.
+
+def refresh_runs(store: TableStore, batch: DataFrame, tag: str) -> None:
+    """The hourly runs of all loads of ``batch``, each output committed once under ``tag``.
+
+    The cut-offs depend only on the loads and on the daily table as it was before, so a
+    repeated micro-batch recomputes the same rows.
     """
-    spark = store.spark
     if not store.has_commit(RAW, tag):
         existing = store.read(RAW, RAW_PRICES_5M, before=tag)
         if existing is None:
-            existing = spark.createDataFrame([], RAW_PRICES_5M)
-        store.append(RAW, new_bars(existing, load, datetime_bounds(load)).sortWithinPartitions("symbol", "datetime"),
+            existing = store.spark.createDataFrame([], RAW_PRICES_5M)
+        store.append(RAW, new_bars(existing, batch, datetime_bounds(batch)).sortWithinPartitions("symbol", "datetime"),
                      tag=tag)
     if store.has_commit(DAILY, tag) and store.has_commit(INDICATORS, tag):
         return
+    bars, high = recomputed_bars(store, batch, tag)
     target = store.read(DAILY, before=tag)
-    high = None if target is None else daily_ops.latest_trade_date(target)
     if not store.has_commit(DAILY, tag):
-        stg = stg_prices_5m(store.read(RAW, RAW_PRICES_5M, before=_upto(tag)))
-        if target is None:
-            store.replace(DAILY, daily_ops.daily_prices(stg), tag=tag)
-        else:
-            store.replace(DAILY, daily_ops.refresh_daily(target.select(*DAILY_COLUMNS), stg, high), tag=tag)
+        stg = stg_prices_5m(bars, keep_date=True)
+        store.replace(DAILY, daily_ops.daily_prices(stg) if target is None
+                      else daily_ops.refresh_daily(target.select(*DAILY_COLUMNS), stg, high), tag=tag)
     if not store.has_commit(INDICATORS, tag):
-        daily = store.read(DAILY, before=_upto(tag)).select(*DAILY_COLUMNS)
+        daily = store.read_commit(DAILY, tag).select(*DAILY_COLUMNS)
         old = store.read(INDICATORS, before=tag)
         if target is None or old is None:
             store.replace(INDICATORS, indicator_table(daily), tag=tag)
         elif high is not None:
-            cutoff = high - dt.timedelta(days=daily_ops.REFRESH_LOOKBACK_DAYS)
-            store.replace(INDICATORS, update_indicators(old, daily, cutoff), tag=tag)
+            store.replace(INDICATORS, update_indicators(old, daily, refreshed_from(high)), tag=tag)
         else:
             store.replace(INDICATORS, old, tag=tag)
 
@@ -88,49 +104,42 @@ def update_indicators(old: DataFrame, daily: DataFrame, cutoff: dt.date) -> Data
     return kept.unionByName(fresh.select(*INDICATOR_TABLE_COLUMNS))
 
 
-def _loads_of(batch: DataFrame) -> list[tuple[str, dt.datetime]]:
-    rows = batch.select("load_batch_id", "source_load_ts").distinct().orderBy(*LOAD_ORDER).collect()
-    return [(r["load_batch_id"], r["source_load_ts"]) for r in rows]
-
-
-def _run_tag(batch_id: int, i: int) -> str:
-    return f"{batch_tag(batch_id)}.{i:09d}"
-
-
-def mart_refresh(spark, source: str, store_root: str, checkpoint: str, available_now: bool = True):
+def mart_refresh(spark, source: str, store_root: str, checkpoint: str, available_now: bool = True,
+                 files_per_batch: int = FILES_PER_BATCH):
     store = TableStore(spark, store_root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        for i, (load_id, _) in enumerate(_loads_of(batch)):
-            refresh_run(store, batch.filter(F.col("load_batch_id") == load_id), _run_tag(batch_id, i))
+        refresh_runs(store, batch, batch_tag(batch_id))
 
-    return start(landed_stream(spark, source), process, checkpoint, available_now, "mart_refresh")
+    return start(landed_stream(spark, source, files_per_batch), process, checkpoint, available_now, "mart_refresh")
 
 
-def latest_signals(indicators: DataFrame) -> DataFrame:
-    """Every symbol's latest indicator row, one row per non-NULL signal."""
-    w = Window.partitionBy("symbol").orderBy(F.col("trade_date").desc())
-    latest = with_signals(indicators.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1"))
-    sig = F.explode(F.array_compact(F.array("rsi_signal", "bb_signal", "macd_signal")))
-    return latest.select("symbol", "trade_date", sig.alias("signal"))
-
-
-def signal_alerts(spark, source: str, store_root: str, checkpoint: str, available_now: bool = True):
+def append_alerts(store: TableStore, batch: DataFrame, tag: str) -> None:
+    """Append the signals that the runs of ``batch`` showed first, with the load of that run."""
+    bars, high = recomputed_bars(store, batch, tag)
+    versions = day_versions(bars)
+    target = store.read(DAILY, before=tag)
+    if high is not None:
+        older = latest_per_symbol(target.filter(F.col("trade_date") < F.lit(refreshed_from(high))), DAYS_READ)
+        versions = versions.unionByName(older.select("symbol", "trade_date", F.lit(0).alias("_run"), "daily_close", "daily_return_pct"))
+    path = scratch_path(store.spark, "day-versions")  # few rows beside the bars, read several times
+    versions.write.parquet(path)
+    shown = first_shown(store.spark.read.parquet(path))
+    seen = store.read(ALERTS, before=tag)
+    if seen is not None:
+        shown = shown.join(seen.select("symbol", "trade_date", "signal"), ["symbol", "trade_date", "signal"], "left_anti")
+    loads = load_refreshes(batch, target is not None, high).select("_run", "load_batch_id", "source_load_ts")
+    store.append(ALERTS, shown.join(F.broadcast(loads), "_run").drop("_run"), tag=tag)
+
+
+def signal_alerts(spark, source: str, store_root: str, checkpoint: str, available_now: bool = True,
+                  files_per_batch: int = FILES_PER_BATCH):
     store = TableStore(spark, store_root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        for i, (load_id, load_ts) in enumerate(_loads_of(batch)):
-            tag = _run_tag(batch_id, i)
-            refresh_run(store, batch.filter(F.col("load_batch_id") == load_id), tag)
-            if store.has_commit(ALERTS, tag):
-                continue
-            now = latest_signals(store.read(INDICATORS, before=_upto(tag)))
-            seen = store.read(ALERTS, before=tag)
-            if seen is not None:
-                now = now.join(seen.select("symbol", "trade_date", "signal"), ["symbol", "trade_date", "signal"],
-                               "left_anti")
-            stamp = F.lit(load_ts.isoformat(sep=" ")).cast("timestamp_ntz")
-            store.append(ALERTS, now.select("*", F.lit(load_id).alias("load_batch_id"), stamp.alias("source_load_ts")),
-                         tag=tag)
-
-    return start(landed_stream(spark, source), process, checkpoint, available_now, "signal_alerts")
+        tag = batch_tag(batch_id)
+        refresh_runs(store, batch, tag)
+        if not store.has_commit(ALERTS, tag):
+            append_alerts(store, batch, tag)
+
+    return start(landed_stream(spark, source, files_per_batch), process, checkpoint, available_now, "signal_alerts")
