@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -33,7 +34,7 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tok
 END_OF_DOCUMENT = 1
 #: Waiting pieces that are compared when a sequence is filled.
 POOL = 256
-#: Characters of the words and parts of texts whose ids a worker keeps; beyond that it starts afresh.
+#: Characters of the words whose ids a worker keeps; beyond that it starts afresh.
 #: A word takes some 200 bytes, so this comes to about 60 MB.
 CACHED_CHARS = 3_000_000
 
@@ -133,9 +134,9 @@ def divided(sequence: list[Piece], full: int) -> Iterator[list[Piece]]:
 class Encoder:
     """Token ids of texts; remembers the ids of words.
 
-    A text of ASCII and Latin-1 letters is divided at white space, and each part into words the
-    way the tokenizer itself divides it. Only parts and words not seen before cost more than a
-    look-up. Any other text is encoded whole.
+    A text of ASCII and Latin-1 letters is divided into words the way the tokenizer itself divides it,
+    and the tokenizer's model encodes each word once. The different words of many texts are looked up
+    together, and Arrow puts their ids in the place of the words. Any other text is encoded whole.
     """
 
     plain = re.compile("[\t\n\r -~À-ÖØ-öø-ÿ]*")
@@ -143,11 +144,12 @@ class Encoder:
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.model = self.tokenizer.model
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.byte_letters = {c: spell(chr(c))[0][0] for c in range(0xC0, 0x100)}
         self.known: dict[str, bytes] = {}
         self.chars = 0
 
@@ -155,31 +157,27 @@ class Encoder:
         self.known = {}
         self.chars = 0
 
-    def learn(self, parts: list[str]) -> None:
-        """Encode new parts of texts, from their words."""
-        split = {p: self.words.findall(p) for p in parts if not p.isalpha()}
-        words = {p for p in parts if p.isalpha()}.union(*split.values())
-        new = [w for w in words if w not in self.known]
-        self.chars += sum(map(len, new)) + sum(map(len, split))
-        for k in range(0, len(new), 200):
-            some = new[k:k + 200]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
-            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
-            ids = ids.tobytes()
-            self.known.update(zip(some, (ids[a:b] for a, b in zip([0, *ends], ends))))
-        get = self.known.__getitem__
-        self.known.update([(p, b"".join(map(get, s))) for p, s in split.items()])
+    def learn(self, word: str) -> bytes:
+        """Encode a new word."""
+        ids = [t.id for t in self.model.tokenize(word if word.isascii() else word.translate(self.byte_letters))]
+        self.known[word] = found = struct.pack(f"<{len(ids)}I", *ids)
+        self.chars += len(word)
+        return found
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.lower().split() if "<|" not in t and self.plain.fullmatch(t) else None for t in texts]
         if self.chars > CACHED_CHARS:
             self.forget()
-        self.learn([p for p in set().union(*(s for s in split if s)) if p not in self.known])
-        get = self.known.__getitem__
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(get, s)) + end, "<u4") if s is not None else
+        split = [self.words.findall(t.lower()) if "<|" not in t and self.plain.fullmatch(t) else None for t in texts]
+        words = pa.array([w for s in split if s for w in s], pa.large_string()).dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = [ids or self.learn(w) for w, ids in zip(different, map(self.known.get, different))]
+        starts = np.cumsum([0, *map(len, found)]) // 4
+        ids = pa.LargeListArray.from_arrays(starts, np.frombuffer(b"".join(found), "<u4")).take(words.indices)
+        cuts = ids.offsets.to_numpy()[np.cumsum([0, *(len(s or ()) for s in split)])].tolist()
+        ids, end = ids.values.to_numpy(), np.array([END_OF_DOCUMENT], "<u4")
+        return [np.concatenate([ids[a:b], end]) if s is not None else
                 np.array([*self.tokenizer.encode(t, add_special_tokens=False).ids, END_OF_DOCUMENT], "<u4")
-                for s, t in zip(split, texts)]
+                for s, t, a, b in zip(split, texts, cuts, cuts[1:])]
 
 
 _encoders: dict[int, Encoder] = {}  # one for each worker and tokenizer: the tokenizer serves later tasks too
