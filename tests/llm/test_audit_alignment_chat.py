@@ -125,6 +125,16 @@ def test_alignment_equals_comparing_all_tokens(spark, tokenizers, monkeypatch):
         for k, e in enumerate(expected) if e]
 
 
+def test_token_ends_need_only_ids(tokenizers, monkeypatch):
+    """Spans of tokens cost more than their ids, and the decoded bytes tell the same."""
+    aligner = alignment.Aligner(*tokenizers)
+    encode = aligner.b.encode
+    monkeypatch.setattr(aligner.b, "encode", lambda text: encode(text))
+    a, a_ends, b, b_ends = aligner.tokens(" é日🎉 plain words")
+    for ids, ends, spelled in (a, a_ends, aligner.a_bytes), (b, b_ends, aligner.b_bytes):
+        assert ends.tolist() == [sum(len(spelled[i]) for i in ids[:k + 1]) for k in range(len(ids))]
+
+
 TEXTS = ["hello", "", "</s>[INST] ok [/INST]", "<^|user|>\n x <^^|", "a\n</s>\n<|assistant|>\nb", "[^/INST] <s> <", "|>\n é日🎉"]
 
 

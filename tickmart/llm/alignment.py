@@ -1,10 +1,9 @@
 """Cross-tokenizer alignment: which tokens of one tokenizer stand for which of another.
 
 The first tokenizer is byte-level BPE (``tokenizers``), the second BPE with byte fallback
-(``sentencepiece``). Both encode a text with one space in front. The spans that the libraries
-report are coarse cuts: where a character's bytes are spread over several tokens, the decoded
-bytes of the tokens refine them. Where tokens of both sides end together, a group ends; two
-tokens are linked if their bytes overlap.
+(``sentencepiece``). Both encode a text with one space in front. The decoded bytes of the tokens
+spell the text, so their lengths tell where each token ends, also inside a character. Where tokens
+of both sides end together, a group ends; two tokens are linked if their bytes overlap.
 
 Neither tokenizer merges across the space in front of a word, so texts are aligned word by word,
 and a worker remembers the words it has aligned.
@@ -58,9 +57,9 @@ class Aligner:
             self.a_bytes[i] = bytes(letters[c] for c in token) if set(token) <= letters.keys() else token.encode()
         self.b = SentencePieceProcessor(model_proto=pieces)
         self.b_size = self.b.get_piece_size()
-        self.is_byte = np.array([self.b.is_byte(i) for i in range(self.b_size)])
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.is_byte[i] else p.replace("▁", " ").encode()
+        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b_size)))]
+        self.a_lengths, self.b_lengths = (np.array(list(map(len, spelled))) for spelled in (self.a_bytes, self.b_bytes))
         # words can be taken one by one if no piece has a space or a new line after another character
         self.by_word = not any(re.search(r".( |\n)", b.decode("utf-8", "replace").lstrip(" "), re.S) for b in self.b_bytes)
         self.known: dict[str, tuple[str, bytes, int, int, int] | None] = {}
@@ -69,21 +68,14 @@ class Aligner:
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids of both sides, and the byte at which each token ends; None if either side does not spell the text."""
         whole = text.encode("utf-8", "surrogatepass")
-        encoding = self.a.encode(text, add_special_tokens=False)
-        a, spans = np.array(encoding.ids), np.array(encoding.offsets).reshape(-1, 2)
-        pieces = [(p.id, p.end) for p in self.b.encode(text[1:], return_type="proto").pieces]
-        b, coarse = np.array(pieces).reshape(-1, 2).T
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a.tolist()], [self.b_bytes[i] for i in b.tolist()]
-        if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
-            return None
-        a_ends = spans[:, 1]
-        if len(whole) > len(text):  # from characters to bytes; characters that tokens share are cut by decoded bytes
-            width = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-            at = np.cumsum([0, *(1 + (width > 0x7F) + (width > 0x7FF) + (width > 0xFFFF))])
-            shares = np.append(spans[1:, 0] < spans[:-1, 1], False)
-            a_ends = np.where(shares, np.cumsum(list(map(len, a_bytes))), at[a_ends])
-        b_ends = np.where(self.is_byte[b], np.cumsum(list(map(len, b_bytes))), coarse + 1)
-        return a, a_ends, b, b_ends
+        a, b = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.b.encode(text[1:])
+        sides = []
+        for ids, spelled, lengths in (a, self.a_bytes, self.a_lengths), (b, self.b_bytes, self.b_lengths):
+            if b"".join(map(spelled.__getitem__, ids)) != whole:
+                return None
+            ids = np.array(ids)
+            sides += ids, np.cumsum(lengths[ids])
+        return tuple(sides)
 
     def align(self, text: str, cuts: np.ndarray) -> list[tuple[str, bytes, int, int, int]] | None:
         """For each part of ``text`` that ends at one of the bytes ``cuts``: its groups as text, its
