@@ -135,6 +135,30 @@ def test_token_ends_need_only_ids(tokenizers, monkeypatch):
         assert ends.tolist() == [sum(len(spelled[i]) for i in ids[:k + 1]) for k in range(len(ids))]
 
 
+def test_new_words_are_encoded_once_and_in_short_texts(tokenizers, monkeypatch):
+    """The second tokenizer takes longer for a character the longer a text is."""
+    aligner = alignment.Aligner(*tokenizers)
+    encode, seen = aligner.b.encode, []
+    monkeypatch.setattr(aligner.b, "encode", lambda text: seen.append(text) or encode(text))
+    texts = [" ".join(f"w{k * n}x" for k in range(1, 400)) for n in range(1, 20)]
+    groups, *counts, pairs, times = (c.to_pylist() for c in aligner.documents(texts))
+    assert max(map(len, seen)) < 1000 < sum(map(len, seen))
+    words = [w for text in seen for w in text.split() if w != "x"]
+    assert len(words) == len(set(words)) == len({w for t in texts for w in t.split()})
+    for k, text in enumerate(texts):
+        expected = expected_alignment(aligner, text)
+        assert (groups[k], *(c[k] for c in counts)) == expected[:4]
+        assert {(p // aligner.b_size, p % aligner.b_size): n for p, n in zip(pairs[k], times[k])} == expected[4]
+
+
+def test_texts_are_aligned_in_parts_of_bounded_size(spark, tokenizers, monkeypatch):
+    monkeypatch.setattr(alignment, "BYTES_AT_ONCE", 30)
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(ODD_TEXTS)], "doc_id bigint, text string")
+    aligner = alignment.Aligner(*tokenizers)
+    got = {r.doc_id: (r.groups, r.n_a, r.n_b, r.n_groups) for r in alignment.align_tokens(docs, *tokenizers).collect()}
+    assert got == {k: (expected_alignment(aligner, t) or ("", 0, 0, 0))[:4] for k, t in enumerate(ODD_TEXTS)}
+
+
 TEXTS = ["hello", "", "</s>[INST] ok [/INST]", "<^|user|>\n x <^^|", "a\n</s>\n<|assistant|>\nb", "[^/INST] <s> <", "|>\n é日🎉"]
 
 

@@ -15,9 +15,11 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,11 @@ from tickmart.llm.common import saved
 from tickmart.sources.tables import read_table
 
 #: Characters of words whose alignment a worker keeps; beyond that it starts afresh.
-CACHED_CHARS = 4_000_000
+CACHED_CHARS = 6_000_000
+#: New words that the second tokenizer gets as one text: its time for a character grows with the text.
+WORDS_AT_ONCE = 50
+#: Bytes of texts that are aligned together.
+BYTES_AT_ONCE = 2_000_000
 #: Most pairs of ids whose corpus-wide counts are sent to every executor at once.
 BLOCK_PAIRS = 1_500_000
 ALIGNED = "groups string, n_a bigint, n_b bigint, n_groups bigint, pairs array<bigint>, times array<int>"
@@ -39,9 +45,12 @@ def byte_alphabet() -> dict[str, int]:
 
 
 class Aligner:
-    """Aligns the tokens of texts; remembers words."""
+    """Aligns the tokens of texts; remembers the links of words.
+
+    A link is a 64-bit number: the pair of ids, then one bit for each side that tells whether its
+    token ends there. A group ends where both do, so the links of a word tell all about its alignment.
+    """
 
-    word = re.compile(r"[ \n]+[^ \n]+")
     other_space = re.compile(r"[^\S \n]")
 
     def __init__(self, byte_level: str, pieces: bytes):
@@ -62,13 +71,19 @@ class Aligner:
         self.a_lengths, self.b_lengths = (np.array(list(map(len, spelled))) for spelled in (self.a_bytes, self.b_bytes))
         # words can be taken one by one if no piece has a space or a new line after another character
         self.by_word = not any(re.search(r".( |\n)", b.decode("utf-8", "replace").lstrip(" "), re.S) for b in self.b_bytes)
-        self.known: dict[str, tuple[str, bytes, int, int, int] | None] = {}
+        self.names = pa.array([f"{i}{mark}" for i in range(max(len(self.a_bytes), self.b_size)) for mark in ",|;"], pa.large_string())
+        self.known: dict[str, bytes] = {}
         self.chars = 0
 
-    def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
-        """Ids of both sides, and the byte at which each token ends; None if either side does not spell the text."""
+    def tokens(self, *texts: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
+        """Ids of both sides, and the byte at which each token ends; None if either side does not spell the texts.
+
+        Several texts count as one that may be cut between them.
+        """
+        text = "".join(texts)
         whole = text.encode("utf-8", "surrogatepass")
-        a, b = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.b.encode(text[1:])
+        a = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        b = list(chain.from_iterable(self.b.encode(t[1:]) for t in texts))
         sides = []
         for ids, spelled, lengths in (a, self.a_bytes, self.a_lengths), (b, self.b_bytes, self.b_lengths):
             if b"".join(map(spelled.__getitem__, ids)) != whole:
@@ -77,66 +92,116 @@ class Aligner:
             sides += ids, np.cumsum(lengths[ids])
         return tuple(sides)
 
-    def align(self, text: str, cuts: np.ndarray) -> list[tuple[str, bytes, int, int, int]] | None:
-        """For each part of ``text`` that ends at one of the bytes ``cuts``: its groups as text, its
-        links as 64-bit codes, and its numbers of tokens on both sides and of groups."""
-        found = self.tokens(text)
+    def align(self, texts: list[str], words: list[str]) -> list[bytes] | None:
+        """The links of each of the ``words`` that ``texts`` consist of; None if either side does not spell them."""
+        found = self.tokens(*texts)
         if found is None:
             return None
         a, a_ends, b, b_ends = found
-        ends = np.union1d(a_ends, b_ends)  # between two of these lies one link
-        links = a[np.searchsorted(a_ends, ends)].astype("<i8") * self.b_size + b[np.searchsorted(b_ends, ends)]
-        both = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        names, others = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        i = j = 0
-        groups = []
-        for i1, j1 in zip((np.searchsorted(a_ends, both) + 1).tolist(), (np.searchsorted(b_ends, both) + 1).tolist()):
-            groups.append(f"{names[i]}|{others[j]}" if i1 - i == j1 - j == 1 else ",".join(names[i:i1]) + "|" + ",".join(others[j:j1]))
-            i, j = i1, j1
-        at = [np.searchsorted(e, cuts, "right").tolist() for e in (both, ends, a_ends, b_ends)]
-        parts, before = [], (0, 0, 0, 0)
-        for now in zip(*at):
-            (g0, l0, a0, b0), (g1, l1, a1, b1), before = before, now, now
-            parts.append((";".join(groups[g0:g1]), links[l0:l1].tobytes(), a1 - a0, b1 - b0, g1 - g0))
-        return parts
+        ending = np.zeros(a_ends[-1] + 1, "u1")
+        ending[a_ends] = 2
+        ending[b_ends] += 1
+        ends = np.flatnonzero(ending)  # between two of these lies one link
+        ending = ending[ends].astype("<i8")
+        a_ended, b_ended = ending >> 1, ending & 1
+        links = (a[np.cumsum(a_ended) - a_ended] * self.b_size + b[np.cumsum(b_ended) - b_ended] << 2 | ending).tobytes()
+        cuts = np.cumsum([len(w) if w.isascii() else len(w.encode("utf-8", "surrogatepass")) for w in words])
+        cuts = (8 * np.searchsorted(ends, cuts, "right")).tolist()
+        return [links[i:j] for i, j in zip([0, *cuts], cuts)]
 
     def learn(self, words: list[str]) -> None:
-        """Align new words, all at once if both tokenizers spell them."""
-        first = " x"
-        cuts = np.cumsum([len(first), *(len(w.encode("utf-8", "surrogatepass")) for w in words)])
-        parts = self.align("".join([first, *words]), cuts)
-        if parts is None and len(words) > 1:
+        """Align new words, all at once if both tokenizers spell them; others have no links."""
+        parts = [[" x", *words[k:k + WORDS_AT_ONCE]] for k in range(0, len(words), WORDS_AT_ONCE)]
+        together = list(chain.from_iterable(parts))
+        links = self.align(list(map("".join, parts)), together)
+        if links:
+            self.known.update(zip(together, links))
+        elif len(words) > 1:
             self.learn(words[:len(words) // 2])
             self.learn(words[len(words) // 2:])
         else:
-            self.known.update(zip(words, parts[1:] if parts else [None]))
-
-    def documents(self, texts: list[str | None]) -> Iterator[tuple]:
-        """The columns of ``ALIGNED`` for each text."""
-        split = []
-        for text in texts:
-            words = self.word.findall(" " + text) if text and self.by_word and not self.other_space.search(text) else []
-            # white space at the end belongs to the last word, which then is aligned with the whole text
-            split.append(words if words and not text[-1].isspace() else None)
+            self.known[words[0]] = b""
+
+    def look_up(self, words: list[str], whole: set[str]) -> list[bytes]:
+        """The links of different words; those in ``whole`` are texts, which are aligned alone and not kept."""
         if self.chars > CACHED_CHARS:
             self.known.clear()
             self.chars = 0
-        new = list({w for words in split if words for w in words}.difference(self.known))
+        found = list(map(self.known.get, words))
+        missing = [k for k, links in enumerate(found) if links is None]
+        new = [words[k] for k in missing if words[k] not in whole]
         self.chars += sum(map(len, new))
         if new:
             self.learn(new)
-        for text, words in zip(texts, split):
-            if words:
-                found = list(map(self.known.__getitem__, words))
-            else:
-                whole = " " + text if text else ""
-                found = whole and self.align(whole, np.array([len(whole.encode("utf-8", "surrogatepass"))]))
-            if not found or None in found:
-                yield "", 0, 0, 0, [], []
-                continue
-            groups, links, a, b, n = zip(*found)
-            pairs, times = np.unique(np.frombuffer(b"".join(links), "<i8"), return_counts=True)
-            yield ";".join(groups), sum(a), sum(b), sum(n), pairs, times
+        for k in missing:
+            w = words[k]
+            found[k] = (self.align([w], [w]) or [b""])[0] if w in whole else self.known[w]
+        return found
+
+    def groups(self, links: np.ndarray, starts: np.ndarray) -> pa.Array:
+        """The groups of words as text, each followed by a semicolon; ``starts`` tells where the links of a word begin."""
+        pairs, a_ended, b_ended = links >> 2, links >> 1 & 1, links & 1
+        both = a_ended & b_ended
+        a_count, b_count, group, last = np.cumsum(a_ended), np.cumsum(b_ended), np.cumsum(both) - both, np.flatnonzero(both)
+        a, b = np.flatnonzero(a_ended), np.flatnonzero(b_ended)
+        # a token comes after those of its side before it, and those of the other side in earlier groups or, for b, its own
+        marked = np.empty(len(a) + len(b), "<i8")
+        marked[a_count[a] - 1 + np.append(0, b_count[last])[group[a]]] = pairs[a] // self.b_size * 3 + both[a]
+        marked[b_count[b] - 1 + a_count[last][group[b]]] = pairs[b] % self.b_size * 3 + 2 * both[b]
+        return joined(self.names.take(pa.array(marked)), np.append(0, a_count + b_count)[starts])
+
+    def documents(self, texts: list[str | None]) -> list[pa.Array]:
+        """The columns of ``ALIGNED`` for texts."""
+        spaced = [" " + t if t else "" for t in texts]
+        # white space at the end belongs to the last word, which then is aligned with the whole text
+        alone = [k for k, t in enumerate(texts) if t and (not self.by_word or t[-1].isspace() or self.other_space.search(t))]
+        encoded = [t.encode() for t in spaced]
+        at = np.cumsum([0, *map(len, encoded)])
+        data = b"".join(encoded)
+        letters = np.frombuffer(data, "u1")
+        space = (letters == 32) | (letters == 10)
+        begins = space & ~np.append(False, space)[:-1]
+        for k in alone:
+            begins[at[k]:at[k + 1]] = False
+        begins[at[:-1][np.diff(at) > 0]] = True
+        begins = np.flatnonzero(begins)
+        words = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(np.append(begins, len(data))), pa.py_buffer(data)).dictionary_encode()
+
+        found = self.look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist(), {spaced[k] for k in alone})
+        starts = np.cumsum([0, *map(len, found)]) // 8
+        links = np.frombuffer(b"".join(found), "<i8")
+        word, first = words.indices.to_numpy(), np.searchsorted(begins, at)
+        missing = sums(np.diff(starts)[word] == 0, first) > 0  # a text with such a word has no tokens
+        if missing.any():
+            sizes = np.diff(first)
+            word, first = word[np.repeat(~missing, sizes)], np.cumsum(np.append(0, np.where(missing, 0, sizes)))
+
+        groups = joined(self.groups(links, starts).take(pa.array(word)), first)
+        linked = pa.LargeListArray.from_arrays(starts, links).take(pa.array(word))
+        first = linked.offsets.to_numpy()[first]
+        links = linked.values.to_numpy()
+        counts = [sums(ended, first) for ended in (links >> 1 & 1, links & 1, links & 3 == 3)]
+        span = len(self.a_bytes) * self.b_size  # more than any pair, so that one sort serves all texts
+        before = np.arange(len(texts) + 1) * span
+        pairs = np.sort((links >> 2) + np.repeat(before[:-1], np.diff(first)))
+        different = np.flatnonzero(np.diff(pairs, prepend=-1))
+        times = np.diff(different, append=len(pairs))
+        pairs = pairs[different]
+        first = np.searchsorted(pairs, before)
+        pairs -= np.repeat(before[:-1], np.diff(first))
+        return [pc.ascii_rtrim(groups.cast(pa.string()), ";"), *map(pa.array, counts),
+                *(pa.ListArray.from_arrays(first.astype("i4"), pa.array(v)) for v in (pairs, times.astype("i4")))]
+
+
+def joined(strings: pa.Array, starts: np.ndarray) -> pa.Array:
+    """Neighbouring strings put together; ``starts`` tells where each new one begins, and the end."""
+    _, offsets, data = strings.buffers()
+    return pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(np.frombuffer(offsets, "<i8")[starts]), data)
+
+
+def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of neighbouring values; ``starts`` tells where those of each sum begin, and the end."""
+    return np.diff(np.append(0, np.cumsum(values, dtype="i8"))[starts])
 
 
 _aligners: dict[int, Aligner] = {}  # one for each worker and pair of tokenizers: its words serve later tasks too
@@ -157,14 +222,13 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
         if key not in _aligners:
             _aligners[key] = Aligner(*shared.value)
         align = _aligners[key].documents
-        types = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
         names = ["doc_id", *(c.split()[0] for c in ALIGNED.split(", "))]
         for batch in batches:
-            for k in range(0, batch.num_rows, 500):
-                part = batch.slice(k, 500)
-                columns = zip(*align(part.column(1).to_pylist()))
-                arrays = [pa.array(list(c), t) for c, t in zip(columns, types)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *arrays], names)
+            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype="i8")
+            cuts = [0, *(np.flatnonzero(np.diff(size // BYTES_AT_ONCE)) + 1).tolist(), batch.num_rows]
+            for i, j in zip(cuts, cuts[1:]):
+                part = batch.slice(i, j - i)
+                yield pa.RecordBatch.from_arrays([part.column(0), *align(part.column(1).to_pylist())], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {ALIGNED}")
