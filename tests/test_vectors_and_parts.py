@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tickmart.operators.indicators import in_parts, indicators, indicators_in_parts
-from tickmart.operators.vectors import similar_vectors
+from tickmart.operators.vectors import SAMPLE, best_of_product, similar_vectors
 
 DAILY = ("symbol string, trade_date date, daily_open double, daily_high double, daily_low double, "
          "daily_close double, daily_volume bigint, num_bars bigint, daily_return_pct double")
@@ -36,6 +36,24 @@ def test_search_equals_all_pairs(spark, block):
     assert_same_rows(found.collect(), all_pairs(good, 4))
 
 
+@pytest.mark.parametrize("copies", [1, 3 * SAMPLE])
+def test_best_matches_among_many(copies):
+    """The best of a large block, also where most are copies of one vector and where an id comes twice."""
+    rng = np.random.default_rng(6)
+    units = rng.normal(size=(3 * SAMPLE + 100, 8))
+    units[:copies] = units[0]
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    ids = rng.permutation(len(units))
+    ids[-50:] = ids[:50]
+    found = best_of_product(ids[:200], units[:200], ids, units, k=5)
+    want = []
+    for i, u in zip(ids[:200], units[:200]):
+        others = np.flatnonzero(ids != i)
+        near = np.rint(units[others] @ u / 1e-9)
+        want += [(int(i), int(ids[j])) for j in others[np.lexsort((ids[others], -near))[:5]]]
+    assert sorted((int(i), int(j)) for part in found for i, j in zip(*part[:2])) == sorted(want)
+
+
 def test_search_in_an_empty_table(spark):
     assert similar_vectors(spark.createDataFrame([], VECTORS)).collect() == []
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 BLOCK, BLOCK_VALUES = 16_384, 1 << 23
 #: Rows of a product that are held at a time.
 SLICE = 128
+#: Possible matches, at least, that give a lower bound for the best ones of a vector.
+SAMPLE = 2048
 #: Similarities that differ by less are ties.
 TIE = 1e-9
 
@@ -28,22 +30,34 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def best_of_product(ids: np.ndarray, units: np.ndarray, to_ids: np.ndarray, to_units: np.ndarray, k: int) -> list[tuple]:
-    """``(ids, matching ids, similarities)`` of the ``k`` best matches of each row of ``units``, in pieces."""
+    """``(ids, matching ids, similarities)`` of the ``k`` best matches of each row of ``units``, in pieces.
+
+    The ``k``-th best score among some of the matches is a lower bound for the ``k`` best of all. Few
+    matches reach it, and only these are put in order.
+    """
     order = np.argsort(to_ids, kind="stable")
-    to_ids, to_units = to_ids[order], to_units[order]
-    before = np.arange(len(to_ids), 0, -1)  # of equal similarities, the smaller id wins
+    step = max(1, len(order) // max(SAMPLE, 2 * k))
+    places = np.concatenate([np.arange(i, len(order), step) for i in range(step)])  # an even sample comes first
+    some = len(order[::step])
+    to_ids, to_units = to_ids[order[places]], to_units[order[places]]
+    earlier = 1 - (places + 1) / (len(order) + 1)  # of equal similarities, the smaller id wins
     found = []
     for start in range(0, len(ids), SLICE):
         own = ids[start:start + SLICE]
-        similarity = np.clip(units[start:start + SLICE] @ to_units.T, -1.0, 1.0)
-        place = np.rint(similarity / TIE).astype(np.int64) * (len(to_ids) + 1) + before
-        place[own[:, None] == to_ids[None, :]] = -(1 << 62)
-        top = np.argpartition(-place, k - 1, axis=1)[:, :k] if k < len(to_ids) else np.tile(np.arange(len(to_ids)), (len(own), 1))
-        rows = np.repeat(np.arange(len(own)), top.shape[1])
-        columns = top.ravel()
+        similarity = (units[start:start + SLICE] / TIE) @ to_units.T  # in units of TIE
+        score = np.rint(similarity)
+        score += earlier
+        least = np.full((len(own), 1), -np.inf)
+        if k <= some:
+            sample = np.where(own[:, None] == to_ids[:some], -np.inf, score[:, :some])
+            least = np.partition(sample, -k, axis=1)[:, -k, None]
+        rows, columns = np.divmod(np.flatnonzero(score >= least), len(to_ids))
         others = own[rows] != to_ids[columns]
         rows, columns = rows[others], columns[others]
-        found.append((own[rows], to_ids[columns], similarity[rows, columns]))
+        best = np.lexsort((-score[rows, columns], rows))
+        best = best[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        rows, columns = rows[best], columns[best]
+        found.append((own[rows], to_ids[columns], np.clip(similarity[rows, columns] * TIE, -1.0, 1.0)))
     return found
 
 
