@@ -150,6 +150,30 @@ def test_many_loads_in_a_micro_batch_end_like_single_runs(spark):
     assert len([n for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit()]) == 3
 
 
+def test_landed_bars_are_read_twice(spark):
+    """Once for what each load refreshes and once for the new bars, however many tables are kept."""
+    work = tempfile.mkdtemp(prefix="stream-reads-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    _days_with_late_bars(landing)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    store = TableStore(spark, os.path.join(work, "store"))
+    landed = spark.read.parquet(landing)
+    for tag, ids in (("1", ["b00", "b01", "b02"]), ("2", ["b03", "b04"])):
+        loads = landed.where(landed.load_batch_id.isin(ids))
+        read.value = 0
+        refreshes, high = marts.refresh_runs(store, loads.mapInArrow(counted, loads.schema), tag)
+        marts.append_alerts(store, refreshes, high, tag)
+        assert read.value == 2 * loads.count()
+    assert store.read(marts.ALERTS).count() > 0
+
+
 def test_a_backlog_takes_few_micro_batches(spark):
     work = tempfile.mkdtemp(prefix="stream-backlog-")
     landing = os.path.join(work, "landing")

@@ -36,45 +36,55 @@ ALERTS = "signal_alerts"
 HISTORY_ROWS = 199
 
 
-def recomputed_bars(store: TableStore, batch: DataFrame, tag: str) -> tuple[DataFrame, dt.date | None]:
-    """The bars of all days that the runs of ``batch`` recompute, and the latest day stored before.
+def stored_refreshes(store: TableStore, batch: DataFrame, tag: str) -> tuple[DataFrame, dt.date | None]:
+    """``load_refreshes`` of the loads of ``batch``, and the latest day stored before.
 
-    ``_run`` numbers the run that took a bar in, 0 for earlier micro-batches. A day that was too old
-    for one run is too old for all later ones, so stored bars from the first cut-off on all count.
+    They have one row per load and every step of the micro-batch needs them, so they are written once.
     """
     target = store.read(DAILY, before=tag)
     high = None if target is None else daily_ops.latest_trade_date(target)
+    refreshes = load_refreshes(batch, target is not None, high)
+    path = scratch_path(store.spark, "load-refreshes")
+    refreshes.write.parquet(path)
+    return store.spark.read.schema(refreshes.schema).parquet(path), high
+
+
+def recomputed_bars(store: TableStore, refreshes: DataFrame, high: dt.date | None, tag: str) -> DataFrame:
+    """The bars of all days that the runs of a micro-batch recompute.
+
+    ``_run`` numbers the run that took a bar in, 0 for earlier micro-batches. A day that was too old
+    for one run is too old for all later ones, so stored bars from the first cut-off on all count.
+    """
     new = store.read_commit(RAW, tag, RAW_PRICES_5M).withColumn("trade_date", F.to_date("datetime"))
-    columns = [*RAW_COLUMNS, "trade_date", "_run"]
-    bars = bars_in_time(new, load_refreshes(batch, target is not None, high)).select(*columns)
+    bars = bars_in_time(new, refreshes).select(*RAW_COLUMNS, "trade_date", "_run")
     if high is not None:
         stored = store.read(RAW, RAW_PRICES_5M, before=tag).filter(F.col("datetime") >= F.lit(refreshed_from(high)).cast("timestamp_ntz"))
         bars = bars.unionByName(stored.select(*RAW_COLUMNS, F.to_date("datetime").alias("trade_date"), F.lit(0).alias("_run")))
-    return bars, high
+    return bars
 
 
 def refreshed_from(high: dt.date) -> dt.date:
     return high - dt.timedelta(days=daily_ops.REFRESH_LOOKBACK_DAYS)
 
 
-def refresh_runs(store: TableStore, batch: DataFrame, tag: str) -> None:
+def refresh_runs(store: TableStore, batch: DataFrame, tag: str) -> tuple[DataFrame, dt.date | None]:
     """The hourly runs of all loads of ``batch``, each output committed once under ``tag``.
 
+    Returns what ``stored_refreshes`` tells of these runs.
+
     The cut-offs depend only on the loads and on the daily table as it was before, so a
     repeated micro-batch recomputes the same rows.
     """
+    refreshes, high = stored_refreshes(store, batch, tag)
     if not store.has_commit(RAW, tag):
         existing = store.read(RAW, RAW_PRICES_5M, before=tag)
         if existing is None:
             existing = store.spark.createDataFrame([], RAW_PRICES_5M)
-        store.append(RAW, new_bars(existing, batch, datetime_bounds(batch)).sortWithinPartitions("symbol", "datetime"),
+        store.append(RAW, new_bars(existing, batch, datetime_bounds(refreshes, "_first", "_last")).sortWithinPartitions("symbol", "datetime"),
                      tag=tag)
-    if store.has_commit(DAILY, tag) and store.has_commit(INDICATORS, tag):
-        return
-    bars, high = recomputed_bars(store, batch, tag)
     target = store.read(DAILY, before=tag)
     if not store.has_commit(DAILY, tag):
-        stg = stg_prices_5m(bars, keep_date=True)
+        stg = stg_prices_5m(recomputed_bars(store, refreshes, high, tag), keep_date=True)
         store.replace(DAILY, daily_ops.daily_prices(stg) if target is None
                       else daily_ops.refresh_daily(target.select(*DAILY_COLUMNS), stg, high), tag=tag)
     if not store.has_commit(INDICATORS, tag):
@@ -86,6 +96,7 @@ def refresh_runs(store: TableStore, batch: DataFrame, tag: str) -> None:
             store.replace(INDICATORS, update_indicators(old, daily, refreshed_from(high)), tag=tag)
         else:
             store.replace(INDICATORS, old, tag=tag)
+    return refreshes, high
 
 
 def update_indicators(old: DataFrame, daily: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -114,13 +125,11 @@ def mart_refresh(spark, source: str, store_root: str, checkpoint: str, available
     return start(landed_stream(spark, source, files_per_batch), process, checkpoint, available_now, "mart_refresh")
 
 
-def append_alerts(store: TableStore, batch: DataFrame, tag: str) -> None:
-    """Append the signals that the runs of ``batch`` showed first, with the load of that run."""
-    bars, high = recomputed_bars(store, batch, tag)
-    versions = day_versions(bars)
-    target = store.read(DAILY, before=tag)
+def append_alerts(store: TableStore, refreshes: DataFrame, high: dt.date | None, tag: str) -> None:
+    """Append the signals that the runs of a micro-batch showed first, with the load of that run."""
+    versions = day_versions(recomputed_bars(store, refreshes, high, tag))
     if high is not None:
-        older = latest_per_symbol(target.filter(F.col("trade_date") < F.lit(refreshed_from(high))), DAYS_READ)
+        older = latest_per_symbol(store.read(DAILY, before=tag).filter(F.col("trade_date") < F.lit(refreshed_from(high))), DAYS_READ)
         versions = versions.unionByName(older.select("symbol", "trade_date", F.lit(0).alias("_run"), "daily_close", "daily_return_pct"))
     path = scratch_path(store.spark, "day-versions")  # few rows beside the bars, read several times
     versions.write.parquet(path)
@@ -128,7 +137,7 @@ def append_alerts(store: TableStore, batch: DataFrame, tag: str) -> None:
     seen = store.read(ALERTS, before=tag)
     if seen is not None:
         shown = shown.join(seen.select("symbol", "trade_date", "signal"), ["symbol", "trade_date", "signal"], "left_anti")
-    loads = load_refreshes(batch, target is not None, high).select("_run", "load_batch_id", "source_load_ts")
+    loads = refreshes.select("_run", "load_batch_id", "source_load_ts")
     store.append(ALERTS, shown.join(F.broadcast(loads), "_run").drop("_run"), tag=tag)
 
 
@@ -138,8 +147,8 @@ def signal_alerts(spark, source: str, store_root: str, checkpoint: str, availabl
 
     def process(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
-        refresh_runs(store, batch, tag)
+        refreshes, high = refresh_runs(store, batch, tag)
         if not store.has_commit(ALERTS, tag):
-            append_alerts(store, batch, tag)
+            append_alerts(store, refreshes, high, tag)
 
     return start(landed_stream(spark, source, files_per_batch), process, checkpoint, available_now, "signal_alerts")
