@@ -1,8 +1,10 @@
 """Physical-plan properties the jobs are designed for: pushed filters, pruned columns,
 one exchange per shuffle boundary, no pairing joins."""
 
+import datetime as dt
 import re
 
+from tickmart.operators.daily import refresh_daily
 from tickmart.plans import jobs
 
 
@@ -30,6 +32,23 @@ def test_refresh_cutoff_is_pushed(spark, sf001):
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(datetime,", plan)
 
 
+def test_refresh_reads_the_bars_once(spark, tmp_path):
+    """Recomputed days replace stored ones, also repeated ones; rows without a symbol or date have no key."""
+    def day(symbol, date, close):
+        return symbol, date and dt.date(2024, 1, date), close, close, close, close, 1, 1, 0.0
+
+    stored = [day("A", 3, 1.0), day("A", 9, 1.0), day("A", 10, 1.0), day("A", 10, 1.5), day(None, 10, 1.0), day("A", None, 1.0)]
+    target = spark.createDataFrame(stored, "symbol string, trade_date date, daily_open double, daily_high double, daily_low double, "
+                                           "daily_close double, daily_volume bigint, num_bars bigint, daily_return_pct double")
+    staged = [(s, dt.datetime(2024, 1, d, 15), *[2.0] * 4, 1) for s, d in (("A", 3), ("A", 10), ("B", 10), (None, 10))]
+    spark.createDataFrame(staged, "symbol string, trade_datetime timestamp_ntz, open_price double, high_price double, low_price double, "
+                                  "close_price double, volume bigint").write.parquet(str(tmp_path / "staged"))
+    found = refresh_daily(target, spark.read.parquet(str(tmp_path / "staged")), dt.date(2024, 1, 10))
+    assert _plan(found).count("FileScan parquet") == 1
+    want = [*stored[:2], *stored[4:], day("A", 10, 2.0), day("B", 10, 2.0), day(None, 10, 2.0)]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, want))
+
+
 def test_counts_read_only_needed_columns(spark, sf001):
     plan = _plan(jobs.raw_bar_count(spark, sf001))
     schema = re.search(r"ReadSchema: (struct<\S*)", plan).group(1)

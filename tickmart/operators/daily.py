@@ -99,11 +99,16 @@ def refresh_daily(target: DataFrame, stg: DataFrame, high_water: dt.date | None)
     ``high_water`` is the target's global latest trade_date (None for an empty target,
     in which case nothing is added). Rows of the target with a recomputed key are
     replaced; all other target rows stay as they are. The cut-off is a literal so the
-    scan of staged bars prunes by it.
+    scan of staged bars prunes by it. They are rolled up once: recomputed and stored days are
+    put side by side to find what is replaced, and only days from the cut-off on can be.
     """
     if high_water is None:
         return target.select(*DAILY_COLUMNS)
     cutoff = high_water - dt.timedelta(days=REFRESH_LOOKBACK_DAYS)
     fresh = daily_prices(stg.filter(F.col("trade_datetime") >= F.lit(cutoff).cast("timestamp_ntz")))
-    kept = target.join(fresh.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti")
-    return kept.select(*DAILY_COLUMNS).unionByName(fresh.select(*DAILY_COLUMNS))
+    day, target = F.col("trade_date"), target.select(*DAILY_COLUMNS)
+    recent = target.filter(day >= F.lit(cutoff)).withColumn("_fresh", F.lit(False))
+    same_key = Window.partitionBy("symbol", "trade_date")
+    days = recent.unionByName(fresh.withColumn("_fresh", F.lit(True))).withColumn("_recomputed", F.max("_fresh").over(same_key))
+    current = days.filter(F.col("_fresh") | ~F.col("_recomputed") | F.col("symbol").isNull())  # no symbol, no key
+    return target.filter((day < F.lit(cutoff)) | day.isNull()).unionByName(current.select(*DAILY_COLUMNS))
